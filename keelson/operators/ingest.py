@@ -84,7 +84,9 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def _arrival_from_page() -> list[Column]:
+def arrival_from_page() -> list[Column]:
+    """Arrival columns of a page record: after every stored row, then by
+    landed_at, page_id and position."""
     return [F.lit(1).alias("_src"), F.col("landed_at").alias("_landed"),
             F.col("page_id").alias("_page"), F.col("position").alias("_pos")]
 
@@ -132,7 +134,7 @@ def normalize(records: DataFrame, feed: str) -> DataFrame:
                  F.lit(None).cast("string").alias("sentiment")]
     else:
         raise ValueError(f"unknown feed {feed!r}")
-    cols += [modified_at().alias("last_modified"), *_arrival_from_page()]
+    cols += [modified_at().alias("last_modified"), *arrival_from_page()]
     return recs.select(*cols)
 
 
@@ -231,7 +233,7 @@ def load_raw_objects(pages: DataFrame) -> DataFrame:
     recs = feed_records(pages, CRM_FEEDS).select(
         F.col("record_id").alias("id"), F.col("feed").alias("object_name"),
         record_json().alias("data"), modified_at().alias("last_modified"),
-        *_arrival_from_page())
+        *arrival_from_page())
     merged = merge_newest(None, recs, ["object_name", "data"], frozen=["object_name"])
     return merged.select("id", "object_name", "data", "last_modified")
 
