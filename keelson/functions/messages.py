@@ -55,21 +55,19 @@ def _any_contains(q: Column, phrases: list[str]) -> Column:
     return cond
 
 
-def title_case(c: Column) -> Column:
-    """Upper-case a letter at the start or after a non-letter, lower-case the
-    other letters; everything else is kept."""
-    chars = F.split(c, "")
-    n = F.size(chars)
-
-    def at(i):
-        return F.element_at(chars, i)
+# Splits text at every boundary between a letter and a non-letter.
+_LETTER_RUNS = r"(?<=\P{L})(?=\p{L})|(?<=\p{L})(?=\P{L})"
 
-    def fix(i):
-        first = (i == F.lit(1)) | ~at(i - 1).rlike(r"^\p{L}$")
-        return F.when(first, F.upper(at(i))).otherwise(F.lower(at(i)))
 
-    return F.when(c == "", c).otherwise(
-        F.array_join(F.transform(F.sequence(F.lit(1), n), fix), ""))
+def title_case(c: Column) -> Column:
+    """Upper-case a letter at the start or after a non-letter, lower-case the
+    other letters; everything else is kept. The text is cut into runs of
+    letters and runs of non-letters, and each run gets an upper-case first
+    character and lower-case rest (a no-op on non-letters)."""
+    runs = F.split(c, _LETTER_RUNS)
+    fixed = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)),
+                                                 F.lower(F.substring(r, 2, 1 << 30))))
+    return F.array_join(fixed, "")
 
 
 def _name_after(q: Column, trigger: str) -> Column:
