@@ -19,3 +19,12 @@ Layout:
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (document extraction, vector search,
+# pluggable models) are shipped with the task by value, so executors do not
+# need this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

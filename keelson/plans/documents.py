@@ -10,7 +10,7 @@ from keelson.operators import embedding as emb
 from keelson.operators import ingest as ing
 from keelson.operators import retrieval as ret
 from keelson.operators.sentiment import score_sentiment as score
-from keelson.session import new_run_dir
+from keelson.session import new_run_dir, shared_dir
 from keelson.sources.snapshots import SnapshotStore
 from keelson.sources.tables import Tables
 
@@ -113,3 +113,9 @@ def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_search(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ret.session_search(spark, t.chat_questions, t.chunk_index)
+
+
+def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    t = Tables(spark, data_dir)
+    return ret.ann_search(spark, t.chat_questions, t.chunk_index)

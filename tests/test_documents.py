@@ -157,14 +157,13 @@ def test_embedding_laws(spark, sf01):
         assert abs(np.linalg.norm(r.embedding) - 1) < 1e-3
 
 
-class FixedModel:
-    """Made-up classifier for the test: NEGATIVE when the text says 'bad'."""
-
-    def predict(self, texts):
-        return ["NEGATIVE" if "bad" in t else "POSITIVE" for t in texts]
+def test_sentiment_rules(spark):
+    class FixedModel:
+        """Made-up classifier for the test: NEGATIVE when the text says 'bad'."""
 
+        def predict(self, texts):
+            return ["NEGATIVE" if "bad" in t else "POSITIVE" for t in texts]
 
-def test_sentiment_rules(spark):
     rows = [("1", "Great", " "), ("2", "bad day", None), ("3", "fine", ""), ("4", None, None),
             ("5", "x", "\xa0\x1c"), ("6", "ok", "all bad")]
     df = spark.createDataFrame(rows, "id string, subject string, description string")
@@ -191,3 +190,30 @@ def test_read_blobs_and_corpus(spark, sf01):
     assert all(len(r.text) <= 500 and abs(np.linalg.norm(r.embedding) - 1) < 1e-3 for r in corpus)
     added = {r.doc_id: r.chunks_added for r in jobs.append_session_uploads(spark, sf01).collect()}
     assert added and all(v >= 0 for v in added.values())
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_ann_recall_and_exact_distances(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    questions = spark.read.parquet(f"{data_dir}/chat_questions.parquet").collect()
+    corpus = (spark.read.parquet(f"{data_dir}/chunk_index.parquet")
+              .filter("source = 'corpus'").dropDuplicates().collect())
+    expected = brute_knn(questions, corpus)
+    vectors = {(c.doc_id, c.chunk_no): np.asarray(c.embedding, dtype=np.float64) for c in corpus}
+    qv = {q.query_id: np.asarray(q.embedding, dtype=np.float64) for q in questions}
+    got = {}
+    for r in jobs.ann_search(spark, data_dir).collect():
+        got.setdefault(r.query_id, []).append(r)
+    recalls = []
+    for qid, exp in expected.items():
+        rows = sorted(got.get(qid, []), key=lambda r: r.rank)
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+        assert len({(r.doc_id, r.chunk_no) for r in rows}) == len(rows)
+        dists = [r.distance for r in rows]
+        assert dists == sorted(dists)
+        for r in rows:
+            true = float(((vectors[(r.doc_id, r.chunk_no)] - qv[qid]) ** 2).sum())
+            assert abs(r.distance - true) < 1e-9
+        found = {(r.doc_id, r.chunk_no) for r in rows}
+        recalls.append(len(found & {(e[1], e[2]) for e in exp}) / max(1, len(exp)))
+    assert sum(recalls) / len(recalls) >= 0.9
