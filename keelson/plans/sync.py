@@ -40,32 +40,29 @@ def _next_version(store: SnapshotStore, table: str) -> int:
 
 def sync_feed_job(spark: SparkSession, data_dir: str, feed: str,
                   store: SnapshotStore | None = None) -> DataFrame:
-    """Merge one feed into its stored table; write table, rejects, cursor."""
+    """Merge one feed into its stored table; write table, rejects and cursor
+    and commit them together."""
     store = _store(spark, f"sync-{feed}", store)
     tables = Tables(spark, data_dir)
     pages = tables.change_pages
     table, columns = ing.FEED_TABLES[feed]
-    store.write("rejects", rejected_pages(pages))
+    version = _next_version(store, table)
+    cursor_version = _next_version(store, "sync_metadata")
+    store.write("rejects", rejected_pages(pages), version=version, commit=False,
+                read_back=False)
     stored = read_table(spark, data_dir, table) if table != "documents" else None
     # Pages are parsed once: the typed changes feed both the merge and the
     # cursor, and are kept (memory, spilling to disk) between the two writes.
     changes = ing.normalize(ing.feed_records(pages, [feed]), feed).persist(StorageLevel.MEMORY_AND_DISK)
-    merged = store.write(table, ing.merge_newest(stored, changes, columns),
-                         version=_next_version(store, table))
-    _advance_from(store, changes, [ing.cursor_name(feed)])
-    changes.unpersist()
-    return ing.public(merged, columns)
-
-
-def _advance_from(store: SnapshotStore, changes: DataFrame, names: list[str]) -> None:
-    """Advance cursors from already-normalized changes (their feed column is
-    the table's own; for interactions it is object_type)."""
-    name = (F.concat(F.lit("transcript_"), F.col("object_type")) if len(names) > 1
-            else F.lit(names[0]))
-    batch = changes.groupBy(name.alias("object_name")).agg(
+    store.write(table, ing.merge_newest(stored, changes, columns), version=version,
+                commit=False, read_back=False)
+    batch = changes.groupBy(F.lit(ing.cursor_name(feed)).alias("object_name")).agg(
         F.max("last_modified").alias("last_sync_time"))
     store.write("sync_metadata", ing.advance_cursors(store.read("sync_metadata"), batch),
-                version=_next_version(store, "sync_metadata"))
+                version=cursor_version, commit=False, read_back=False)
+    changes.unpersist()
+    store.commit([("rejects", version), (table, version), ("sync_metadata", cursor_version)])
+    return ing.public(store.read(table, version), columns)
 
 
 def sync_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,19 +49,31 @@ class SnapshotStore:
         return (table, version) in self._committed()
 
     def write(self, table: str, df: DataFrame, version: int = 0,
-              partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as ``version`` of ``table`` unless already committed,
-        then return the committed snapshot."""
+              partition_by: list[str] | None = None, commit: bool = True,
+              read_back: bool = True) -> DataFrame | None:
+        """Write ``df`` as ``version`` of ``table`` unless already committed.
+        With ``commit=False`` the snapshot is written but only becomes
+        visible through a later :meth:`commit` (so several tables of one
+        batch are committed together)."""
         if not self.is_committed(table, version):
             writer = df.write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(self.path(table, version))
-            row = [(table, version, dt.datetime.now(dt.timezone.utc))]
-            (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(f"{self.root}/_commits"))
-            self._committed().add((table, version))
-        return self.read(table, version)
+            if commit:
+                self.commit([(table, version)])
+        return self.read(table, version) if read_back else None
+
+    def commit(self, entries: list[tuple[str, int]]) -> None:
+        """Record written snapshots in the commit log in one append."""
+        todo = [(t, v) for t, v in entries if not self.is_committed(t, v)]
+        if not todo:
+            return
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(t, v, now) for t, v in todo]
+        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_commits"))
+        self._committed().update(todo)
 
     def read(self, table: str, version: int | None = None) -> DataFrame | None:
         if version is None:
