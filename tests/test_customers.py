@@ -135,3 +135,11 @@ def test_customer_360_sections(spark, sf01):
         assert row.sentiment is not None
         counts = [s["count"] for s in row.sentiment]
         assert counts == sorted(counts, reverse=True)
+
+
+def test_customer_360_documents_section(spark, sf001):
+    rows = jobs.customer_360(spark, sf001, with_documents=True).collect()
+    corpus = spark.read.parquet(f"{sf001}/chunk_index.parquet").filter("source = 'corpus'").count()
+    for r in rows:
+        assert len(r.documents) == min(3, corpus)
+        assert [d["rank"] for d in r.documents] == list(range(1, len(r.documents) + 1))
