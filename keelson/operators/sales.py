@@ -92,11 +92,19 @@ def top_opportunities(opportunity: DataFrame, n: int = 10) -> DataFrame:
                          "close_date", "account_id").orderBy("rank")
 
 
+def numeric_threshold(df: DataFrame, column: str, minimum, keep: list[str],
+                      value_name: str = "value") -> DataFrame:
+    """Rows whose numeric text ``column`` is strictly above ``minimum``
+    (revenue, employee counts, line totals); unreadable text never passes.
+    ``keep`` columns are returned beside the parsed value."""
+    return (df.select(*keep, num(column).alias(value_name))
+            .filter(F.col(value_name) > F.lit(minimum).cast("decimal(18,2)")))
+
+
 def large_order_lines(order_item: DataFrame, minimum=1000) -> DataFrame:
     """Order lines whose numeric total is strictly above ``minimum``."""
-    return (order_item.select("id", "order_id", "total_price",
-                              num("total_price").alias("total_value"))
-            .filter(F.col("total_value") > F.lit(minimum).cast("decimal(18,2)")))
+    return numeric_threshold(order_item, "total_price", minimum,
+                             ["id", "order_id", "total_price"], "total_value")
 
 
 def purchase_history(crm_order: DataFrame, order_item: DataFrame, n: int = 20) -> DataFrame:

@@ -149,22 +149,31 @@ def all_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.all_interactions(Tables(spark, data_dir).change_pages)
 
 
-def rebuild_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the order table from the landed Order records alone and reset
-    the Order cursor to the newest rebuilt last_modified."""
-    store = _store(spark, "rebuild-orders", None)
+def full_refresh(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Rebuild one feed's table from its landed records alone (the stored
+    table is discarded) and reset the feed's cursor to the newest rebuilt
+    last_modified; other cursors are kept."""
+    store = _store(spark, f"refresh-{feed}", None)
     pages = Tables(spark, data_dir).change_pages
-    _, columns = ing.FEED_TABLES["Order"]
-    rebuilt = store.write("crm_order", ing.sync_feed(None, pages, "Order"))
+    table, columns = ing.FEED_TABLES[feed]
+    name = ing.cursor_name(feed)
+    rebuilt = store.write(table, ing.sync_feed(None, pages, feed))
     cursor = rebuilt.agg(F.max("last_modified").alias("last_sync_time")).select(
-        F.lit("Order").alias("object_name"), "last_sync_time")
+        F.lit(name).alias("object_name"), "last_sync_time")
     previous = store.read("sync_metadata")
-    others = previous.filter(F.col("object_name") != "Order") if previous is not None else None
+    others = previous.filter(F.col("object_name") != name) if previous is not None else None
     reset = cursor if others is None else others.unionByName(cursor)
-    store.write("sync_metadata", reset, version=_next_version(store, "sync_metadata"))
+    store.write("sync_metadata", reset, version=_next_version(store, "sync_metadata"),
+                read_back=False)
     return ing.public(rebuilt, columns)
 
 
+def rebuild_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the order table from the landed Order records alone and reset
+    the Order cursor to the newest rebuilt last_modified."""
+    return full_refresh(spark, data_dir, "Order")
+
+
 def sample_load_b2b(spark: SparkSession, data_dir: str, limit: int = 100,
                     full_refresh: bool = False) -> DataFrame:
     """Trial-load the ``limit`` business accounts with the smallest ids into
