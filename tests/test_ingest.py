@@ -214,3 +214,21 @@ def test_transcripts_freeze_first_arrival(spark, request, folder):
             assert row.customer_id == stored[k]["customer_id"]
         else:
             assert row.object_type == firsts[k][1]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_rebuild_orders_uses_pages_only(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected, columns = brute_sync(spark, data_dir, "Order", [])
+    compare(jobs.rebuild_orders(spark, data_dir), expected, columns)
+
+
+def test_sample_load_takes_smallest_ids(spark, sf01):
+    stored = [r.asDict() for r in spark.read.parquet(f"{sf01}/b2b_accounts.parquet").collect()]
+    candidates, _ = brute_sync(spark, sf01, "Account_B2B", [])
+    chosen = sorted(candidates)[:100]
+    versions = {r["id"]: r for r in stored}
+    loaded = {r.id: r for r in jobs.sample_load_b2b(spark, sf01).collect()}
+    assert set(loaded) == set(versions) | set(chosen)
+    with pytest.raises(ValueError):
+        jobs.sample_load_b2b(spark, sf01, limit=5, full_refresh=True)
