@@ -27,12 +27,6 @@ def _store(spark: SparkSession, job: str, store: SnapshotStore | None) -> Snapsh
     return store or SnapshotStore(spark, new_run_dir(spark, job))
 
 
-def _advance(store: SnapshotStore, pages: DataFrame, names: list[str]) -> None:
-    batch = ing.sync_cursors(pages).filter(F.col("object_name").isin(names))
-    store.write("sync_metadata", ing.advance_cursors(store.read("sync_metadata"), batch),
-                version=_next_version(store, "sync_metadata"))
-
-
 def _next_version(store: SnapshotStore, table: str) -> int:
     latest = store.latest_version(table)
     return 0 if latest is None else latest + 1
@@ -44,7 +38,8 @@ def sync_feed_job(spark: SparkSession, data_dir: str, feed: str,
     and commit them together."""
     store = _store(spark, f"sync-{feed}", store)
     tables = Tables(spark, data_dir)
-    pages = tables.change_pages
+    # Only this feed's pages are parsed, for both the rejects and the merge.
+    pages = tables.change_pages.filter(F.col("feed") == feed)
     table, columns = ing.FEED_TABLES[feed]
     version = _next_version(store, table)
     cursor_version = _next_version(store, "sync_metadata")
@@ -100,15 +95,24 @@ def sync_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_transcripts(spark: SparkSession, data_dir: str, model_factory=None,
                      store: SnapshotStore | None = None) -> DataFrame:
+    """Merge Task and Event records into transcripts, scoring only rows whose
+    winning version is new; write the table, rejects and both cursors and
+    commit them together."""
     store = _store(spark, "sync-transcripts", store)
     tables = Tables(spark, data_dir)
-    pages = tables.change_pages
-    store.write("rejects", rejected_pages(pages))
-    merged = store.write("transcripts", ing.sync_transcripts(tables.transcripts, pages,
-                                                             model_factory),
-                         version=_next_version(store, "transcripts"))
-    _advance(store, pages, ["transcript_Task", "transcript_Event"])
-    return ing.public(merged, ing.TRANSCRIPT_COLUMNS)
+    pages = tables.change_pages.filter(F.col("feed").isin(ing.INTERACTION_FEEDS))
+    version = _next_version(store, "transcripts")
+    cursor_version = _next_version(store, "sync_metadata")
+    store.write("rejects", rejected_pages(pages), version=version, commit=False,
+                read_back=False)
+    store.write("transcripts", ing.sync_transcripts(tables.transcripts, pages, model_factory),
+                version=version, commit=False, read_back=False)
+    batch = ing.sync_cursors(pages)
+    store.write("sync_metadata", ing.advance_cursors(store.read("sync_metadata"), batch),
+                version=cursor_version, commit=False, read_back=False)
+    store.commit([("rejects", version), ("transcripts", version),
+                  ("sync_metadata", cursor_version)])
+    return ing.public(store.read("transcripts", version), ing.TRANSCRIPT_COLUMNS)
 
 
 def sync_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
