@@ -38,30 +38,26 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder that jobs write tables and checkpoints under.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none does this fall back to a folder under the SQL warehouse directory and
-    register it as the checkpoint directory, so ``DataFrame.checkpoint`` works.
+    none does this fall back to a folder under the SQL warehouse directory,
+    registered with ``SparkContext.setCheckpointDir`` so that
+    ``DataFrame.checkpoint`` works (the config itself cannot change at run
+    time).
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return _parent_of_checkpoint(sc_dir, conf_dir)
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
+        if not sc_dir:
+            spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir
+    if sc_dir:
+        # SparkContext appends a random sub-folder to the directory it was given.
+        return sc_dir.rstrip("/").rsplit("/", 1)[0]
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     fallback = warehouse.rstrip("/") + "/keelson-shared"
-    spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
 
-def _parent_of_checkpoint(sc_dir: str, conf_dir: str | None) -> str:
-    # SparkContext appends a random sub-folder to the configured directory.
-    if conf_dir:
-        return conf_dir
-    return sc_dir.rstrip("/").rsplit("/", 1)[0]
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/runs/{job}-{uuid.uuid4().hex[:12]}"
