@@ -171,6 +171,22 @@ def read_document_blobs(documents: DataFrame, blobs: DataFrame) -> DataFrame:
             .select("id", "title", "file_extension", "s3_path", "length", "content"))
 
 
+def replace_session_chunks(corpus: DataFrame, new_chunks: DataFrame, session_id: str,
+                           uploaded_ids: DataFrame | None = None) -> DataFrame:
+    """The corpus with one session's chunks of the uploaded documents
+    replaced by ``new_chunks`` (same columns as the corpus). ``uploaded_ids``
+    (a ``doc_id`` column) names every uploaded document, including those
+    that produced no chunk; it defaults to the documents in ``new_chunks``.
+    Rows of other sessions, of the main corpus and of documents not uploaded
+    again stay, so uploading the same set twice gives the same corpus."""
+    ids = uploaded_ids if uploaded_ids is not None else new_chunks
+    uploaded = ids.select("doc_id").distinct().withColumn("_up", F.lit(True))
+    marked = corpus.join(uploaded, "doc_id", "left")
+    same_session = F.coalesce(F.col("session_id") == F.lit(session_id), F.lit(False))
+    kept = marked.filter(~(F.coalesce(F.col("_up"), F.lit(False)) & same_session))
+    return kept.select(*corpus.columns).unionByName(new_chunks.select(*corpus.columns))
+
+
 ADMIT_FILES_SQL = """
 SELECT path,
        CASE WHEN regexp_extract(path, '[^/]*$') LIKE '%.%'

@@ -89,12 +89,9 @@ def append_session_uploads(spark: SparkSession, data_dir: str, session_id: str =
         "doc_id", "chunk_no", "text", F.lit("session_upload").alias("source"),
         F.lit(session_id).alias("session_id"),
         emb.embedding_column(F.col("text"), model_factory).alias("embedding"))
-    corpus = tables.chunk_index
-    replaced = corpus.join(uploads.select("doc_id").distinct().withColumn("_up", F.lit(True)),
-                           "doc_id", "left")
-    kept = replaced.filter(~(F.coalesce(F.col("_up"), F.lit(False))
-                             & (F.col("session_id") == F.lit(session_id)))).drop("_up")
-    store.write("chunk_index", kept.select(*corpus.columns).unionByName(new_rows))
+    store.write("chunk_index", docs.replace_session_chunks(tables.chunk_index, new_rows,
+                                                          session_id, uploads),
+                read_back=False)
     counts = new_chunks.groupBy("doc_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
     return (uploads.select("doc_id").distinct().join(counts, "doc_id", "left")
             .select("doc_id", F.coalesce("n", F.lit(0)).cast("int").alias("chunks_added")))

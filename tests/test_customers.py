@@ -59,6 +59,9 @@ def test_names_and_topics_follow_rules(spark, request, folder):
                               and any(w in q for w in msg.METADATA_ASK_WORDS))
         assert r.customer_360 == (names[r.query_id] is not None
                                   and any(w in q for w in msg.CUSTOMER_360_HINTS))
+        assert r.b2b == (any(w in q for w in msg.B2B_PHRASES)
+                         or (any(w in q for w in msg.B2B_FIELD_PHRASES)
+                             and any(w in q for w in msg.B2B_ACCOUNT_WORDS)))
 
 
 def test_name_rule_examples(spark):

@@ -217,3 +217,24 @@ def test_ann_recall_and_exact_distances(spark, request, folder):
         found = {(r.doc_id, r.chunk_no) for r in rows}
         recalls.append(len(found & {(e[1], e[2]) for e in exp}) / max(1, len(exp)))
     assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_session_upload_replacement_is_idempotent(spark):
+    schema = ("doc_id string, chunk_no int, text string, source string, session_id string, "
+              "embedding array<float>")
+    corpus = spark.createDataFrame([
+        ("A", 0, "old a0", "session_upload", "s1", [1.0]),
+        ("A", 1, "old a1", "session_upload", "s1", [1.0]),
+        ("C", 0, "old c0", "session_upload", "s1", [1.0]),
+        ("B", 0, "b0", "session_upload", "s1", [1.0]),
+        ("A", 0, "other a0", "session_upload", "s2", [1.0]),
+        ("A", 0, "corpus a0", "corpus", None, [1.0]),
+    ], schema)
+    new = spark.createDataFrame([("A", 0, "new a0", "session_upload", "s1", [2.0])], schema)
+    uploaded = spark.createDataFrame([("A",), ("C",)], "doc_id string")
+    once = docs.replace_session_chunks(corpus, new, "s1", uploaded)
+    got = sorted((r.doc_id, r.session_id or "", r.text) for r in once.collect())
+    assert got == [("A", "", "corpus a0"), ("A", "s1", "new a0"), ("A", "s2", "other a0"),
+                   ("B", "s1", "b0")]
+    twice = docs.replace_session_chunks(once, new, "s1", uploaded)
+    assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
