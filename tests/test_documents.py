@@ -238,3 +238,23 @@ def test_session_upload_replacement_is_idempotent(spark):
                    ("B", "s1", "b0")]
     twice = docs.replace_session_chunks(once, new, "s1", uploaded)
     assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
+
+
+def test_knn_caps_k_at_corpus_size(spark):
+    questions = spark.createDataFrame([("q1", [0.0, 0.0]), ("q2", [1.0, 1.0])],
+                                      "query_id string, embedding array<float>")
+    chunks = spark.createDataFrame(
+        [("d1", 0, "a", "corpus", None, [0.0, 1.0]), ("d1", 1, "b", "corpus", None, [1.0, 1.0]),
+         ("d2", 0, "c", "corpus", None, [0.0, 1.0]), ("d2", 0, "c", "corpus", None, [0.0, 1.0]),
+         ("d3", 0, "s", "session_upload", "s", [0.0, 0.0])],
+        "doc_id string, chunk_no int, text string, source string, session_id string, "
+        "embedding array<float>")
+    got = {}
+    for r in ret.knn_search(spark, questions, chunks).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.doc_id, r.chunk_no, r.distance))
+    assert sorted(got["q1"]) == [(1, "d1", 0, 1.0), (2, "d2", 0, 1.0), (3, "d1", 1, 2.0)]
+    assert len(got["q2"]) == 3
+    empty = chunks.filter("source = 'nothing'")
+    assert ret.knn_search(spark, questions, empty).count() == 0
+    context = {r.query_id: r for r in ret.retrieve_context(spark, questions, empty).collect()}
+    assert context["q1"].chunks == [] and context["q1"].context == ""
