@@ -2,7 +2,6 @@
 reading of the rules, resolution against brute force, and the 360 view
 against the section reports it is built from."""
 
-import re
 
 import pytest
 

@@ -7,7 +7,6 @@ import zipfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from keelson.operators import documents as docs
 from keelson.operators import embedding as emb
