@@ -257,3 +257,13 @@ def test_knn_caps_k_at_corpus_size(spark):
     assert ret.knn_search(spark, questions, empty).count() == 0
     context = {r.query_id: r for r in ret.retrieve_context(spark, questions, empty).collect()}
     assert context["q1"].chunks == [] and context["q1"].context == ""
+
+
+def test_knn_blocks_do_not_change_results(spark, sf01):
+    questions = spark.read.parquet(f"{sf01}/chat_questions.parquet")
+    corpus = ret.main_corpus(spark.read.parquet(f"{sf01}/chunk_index.parquet"))
+    one = {(r.query_id, r.rank, r.doc_id, r.chunk_no)
+           for r in ret.knn_candidates(spark, questions, corpus, 10).collect()}
+    many = {(r.query_id, r.rank, r.doc_id, r.chunk_no)
+            for r in ret.knn_candidates(spark, questions, corpus, 10, block=4).collect()}
+    assert one == many
