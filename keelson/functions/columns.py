@@ -61,6 +61,15 @@ def date_text(c) -> Column:
                   F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))).cast("date")
 
 
+def date_bucket(c, unit: str = "month") -> Column:
+    """First day of the year, quarter, month or week of a ``yyyy-MM-dd``
+    text column (NULL when the text is not a valid date)."""
+    units = {"year": "year", "quarter": "quarter", "month": "month", "week": "week"}
+    if unit not in units:
+        raise ValueError(f"unit must be one of {sorted(units)}")
+    return F.trunc(date_text(c), units[unit])
+
+
 def utc_date(ts) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.columns import date_text, label_or_unknown, num
+from keelson.functions.columns import date_bucket, date_text, label_or_unknown, num
 from keelson.operators.common import top_n, top_n_per_key
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -77,9 +77,9 @@ def orders_in_period(crm_order: DataFrame, start="2024-01-01", end="2024-07-01",
 
 def date_buckets(crm_order: DataFrame) -> DataFrame:
     """Month and year of every order's effective date text (NULL if invalid)."""
-    d = date_text("effective_date")
-    return crm_order.select("id", "effective_date", F.trunc(d, "month").alias("month"),
-                            F.year(d).alias("year"))
+    return crm_order.select("id", "effective_date",
+                            date_bucket("effective_date", "month").alias("month"),
+                            F.year(date_text("effective_date")).alias("year"))
 
 
 def top_opportunities(opportunity: DataFrame, n: int = 10) -> DataFrame:
