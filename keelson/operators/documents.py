@@ -167,8 +167,14 @@ def read_document_blobs(documents: DataFrame, blobs: DataFrame) -> DataFrame:
     files = (blobs.filter(F.col("length") > 0)
              .select(key.alias("_key"), "path", "length", "content"))
     joined = documents.join(files, documents.s3_path == files._key, "inner")
-    return (joined.filter(F.col("path").endswith(F.concat(F.lit("/"), F.col("s3_path"))))
-            .select("id", "title", "file_extension", "s3_path", "length", "content"))
+    matched = joined.filter(F.col("path").endswith(F.concat(F.lit("/"), F.col("s3_path"))))
+    # Should two stored files end with the same path, the one with the
+    # smallest full path is used, so each document appears once.
+    one = (matched.groupBy("id")
+           .agg(F.min_by(F.struct("title", "file_extension", "s3_path", "length", "content"),
+                         F.col("path")).alias("_f")))
+    return one.select("id", "_f.title", "_f.file_extension", "_f.s3_path", "_f.length",
+                      "_f.content")
 
 
 def replace_session_chunks(corpus: DataFrame, new_chunks: DataFrame, session_id: str,
