@@ -145,6 +145,30 @@ def account_opportunities(opportunity: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("account_id", "rank", "id", "name", "stage", "amount", "close_date")
 
 
+def opportunities_by_stage(opportunity: DataFrame) -> DataFrame:
+    """Sales pipeline per stage label: opportunity count, how many have a
+    readable amount, and their total and average amount."""
+    v = num("amount")
+    return (opportunity.groupBy(label_or_unknown("stage").alias("stage"))
+            .agg(F.count(F.lit(1)).alias("opportunity_count"),
+                 F.count(v).alias("priced_count"),
+                 F.sum(v).cast("decimal(38,2)").alias("total_amount"),
+                 F.avg(v).cast("double").alias("avg_amount"))
+            .orderBy(F.col("total_amount").desc_nulls_last(), F.col("stage")))
+
+
+def orders_by_status(crm_order: DataFrame, order_item: DataFrame) -> DataFrame:
+    """Orders and item revenue per order-status label. Items are summed per
+    order first, so each order counts once."""
+    items = order_item_totals(order_item)
+    joined = crm_order.select("id", "status").join(items, F.col("id") == items.order_id, "left")
+    return (joined.groupBy(label_or_unknown("status").alias("status"))
+            .agg(F.count(F.lit(1)).alias("order_count"),
+                 F.coalesce(F.sum("item_total"), F.lit(0)).cast("decimal(38,2)")
+                 .alias("item_revenue"))
+            .orderBy(F.col("order_count").desc(), F.col("status")))
+
+
 _NUM = "TRY_CAST(trim({c}, ' ') AS DECIMAL(18,2))"
 _DATE = "try_strptime({c}, '%Y-%m-%d')::DATE"
 
@@ -229,3 +253,23 @@ FROM (SELECT *, row_number() OVER (PARTITION BY account_id
       FROM opportunity WHERE account_id IS NOT NULL) t
 WHERE rk <= 10
 """
+
+OPPORTUNITIES_BY_STAGE_SQL = f"""
+SELECT coalesce(nullif(trim(stage, ' '), ''), 'Unknown') AS stage,
+       CAST(count(*) AS BIGINT) AS opportunity_count,
+       CAST(count({_NUM.format(c='amount')}) AS BIGINT) AS priced_count,
+       CAST(sum({_NUM.format(c='amount')}) AS DECIMAL(38,2)) AS total_amount,
+       CAST(avg({_NUM.format(c='amount')}) AS DOUBLE) AS avg_amount
+FROM opportunity GROUP BY 1 ORDER BY total_amount DESC NULLS LAST, stage
+"""
+
+ORDERS_BY_STATUS_SQL = f"""
+WITH items AS (
+  SELECT order_id, sum({_NUM.format(c='total_price')}) AS s FROM order_item GROUP BY order_id
+)
+SELECT coalesce(nullif(trim(o.status, ' '), ''), 'Unknown') AS status,
+       CAST(count(*) AS BIGINT) AS order_count,
+       CAST(coalesce(sum(items.s), 0) AS DECIMAL(38,2)) AS item_revenue
+FROM crm_order o LEFT JOIN items ON items.order_id = o.id
+GROUP BY 1 ORDER BY order_count DESC, status
+"""

@@ -72,3 +72,12 @@ def recent_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.account_opportunities(Tables(spark, data_dir).opportunity)
+
+
+def opportunities_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.opportunities_by_stage(Tables(spark, data_dir).opportunity)
+
+
+def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.orders_by_status(t.crm_order, t.order_item)

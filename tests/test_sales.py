@@ -24,6 +24,8 @@ CASES = [
     ("purchase_history", sales.PURCHASE_HISTORY_SQL, False),
     ("recent_cases", sales.RECENT_CASES_SQL, False),
     ("account_opportunities", sales.ACCOUNT_OPPORTUNITIES_SQL, False),
+    ("opportunities_by_stage", sales.OPPORTUNITIES_BY_STAGE_SQL, True),
+    ("orders_by_status", sales.ORDERS_BY_STATUS_SQL, True),
 ]
 
 
