@@ -208,10 +208,13 @@ def sync_transcripts(stored: DataFrame | None, pages: DataFrame,
         base = stored if "_scored" in stored.columns else stored.withColumn("_scored", F.lit(True))
     merged = merge_newest(base, changes, TRANSCRIPT_COLUMNS, frozen=TRANSCRIPT_FROZEN,
                           extra=["_scored"])
-    fresh = label_column(F.col("description"), F.col("subject"), model_factory)
-    return (merged.withColumn("sentiment", F.when(F.col("_scored"), F.col("sentiment"))
-                              .otherwise(fresh))
-            .withColumn("_scored", F.lit(True)))
+    # Scored and unscored rows are split rather than chosen with CASE WHEN:
+    # a model UDF inside a conditional would still run on every row. Both
+    # branches read the same merge, whose shuffle Spark reuses.
+    kept = merged.filter(F.col("_scored"))
+    fresh = merged.filter(~F.col("_scored")).withColumn(
+        "sentiment", label_column(F.col("description"), F.col("subject"), model_factory))
+    return kept.unionByName(fresh).withColumn("_scored", F.lit(True))
 
 
 def all_interactions(pages: DataFrame) -> DataFrame:

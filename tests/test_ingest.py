@@ -232,3 +232,21 @@ def test_sample_load_takes_smallest_ids(spark, sf01):
     assert set(loaded) == set(versions) | set(chosen)
     with pytest.raises(ValueError):
         jobs.sample_load_b2b(spark, sf01, limit=5, full_refresh=True)
+
+
+def test_only_new_winners_are_scored(spark, sf01):
+    calls = spark.sparkContext.accumulator(0)
+
+    class CountingModel:
+        """Made-up classifier for the test that counts the rows it scores."""
+
+        def predict(self, texts):
+            calls.add(len(texts))
+            return ["POSITIVE"] * len(texts)
+
+    merged = ing.sync_transcripts(spark.read.parquet(f"{sf01}/transcripts.parquet"),
+                                  spark.read.parquet(f"{sf01}/change_pages.parquet"),
+                                  CountingModel)
+    rows = merged.collect()
+    changed = [r for r in rows if r["_src"] == 1]
+    assert calls.value <= len(changed) < len(rows)
