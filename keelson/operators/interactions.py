@@ -242,8 +242,9 @@ def transcripts_for_name(transcripts: DataFrame, contact: DataFrame,
     columns = ["id", "first_name", "last_name", "subject", "description", "sentiment",
                "object_type", "last_modified"]
     if len(tokens) < 2:
-        return (transcripts.limit(0).join(contact.limit(0).select("first_name", "last_name"))
-                .select(*columns))
+        people = contact.select(F.col("id").alias("_cid"), "first_name", "last_name")
+        return (transcripts.join(people, transcripts.customer_id == people._cid, "inner")
+                .limit(0).select(*columns))
     people = (contact.filter((F.lower("first_name") == F.lit(tokens[0].lower()))
                              & (F.lower("last_name") == F.lit(tokens[-1].lower())))
               .select(F.col("id").alias("_cid"), "first_name", "last_name"))

@@ -64,3 +64,14 @@ def test_customer_conversations_undated_first(spark):
     assert [r.id for r in ops.transcript_history(df).filter("customer_id = 'c'")
             .orderBy("rank").collect()] == ["t3", "t2", "t1"]
     assert ops.customer_conversations(df, "nobody").count() == 0
+
+
+def test_transcripts_for_name_needs_two_words(spark, sf01):
+    t = spark.read.parquet(f"{sf01}/transcripts.parquet")
+    c = spark.read.parquet(f"{sf01}/contact.parquet")
+    out = ops.transcripts_for_name(t, c, name="Orlena")
+    assert out.count() == 0
+    assert out.columns == ["id", "first_name", "last_name", "subject", "description",
+                           "sentiment", "object_type", "last_modified"]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
