@@ -7,6 +7,7 @@ import zipfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keelson.operators import documents as docs
 from keelson.operators import embedding as emb
@@ -267,3 +268,28 @@ def test_knn_blocks_do_not_change_results(spark, sf01):
     many = {(r.query_id, r.rank, r.doc_id, r.chunk_no)
             for r in ret.knn_candidates(spark, questions, corpus, 10, block=4).collect()}
     assert one == many
+
+
+def test_grouped_search_splits_large_keys(spark, sf01):
+    questions = spark.read.parquet(f"{sf01}/chat_questions.parquet").select(
+        "query_id", "embedding").withColumn("k", F.lit("all"))
+    chunks = (ret.main_corpus(spark.read.parquet(f"{sf01}/chunk_index.parquet"))
+              .select("doc_id", "chunk_no", "text", "embedding").withColumn("k", F.lit("all")))
+    small_groups = {(r.query_id, r.rank, r.doc_id, r.chunk_no) for r in
+                    ret.grouped_top_k(questions, chunks, "k", 10, group_rows=7).collect()}
+    exact = {(r.query_id, r.rank, r.doc_id, r.chunk_no) for r in
+             ret.knn_candidates(spark, questions, chunks, 10).collect()}
+    assert small_groups == exact
+
+
+def test_grouped_search_splits_both_sides(spark, sf01):
+    questions = spark.read.parquet(f"{sf01}/chat_questions.parquet").select(
+        "query_id", "embedding").withColumn("k", F.lit("all"))
+    chunks = (ret.main_corpus(spark.read.parquet(f"{sf01}/chunk_index.parquet"))
+              .select("doc_id", "chunk_no", "text", "embedding").withColumn("k", F.lit("all")))
+    split = {(r.query_id, r.rank, r.doc_id, r.chunk_no) for r in
+             ret.grouped_top_k(questions, chunks, "k", 10, group_rows=9,
+                               group_questions=4).collect()}
+    exact = {(r.query_id, r.rank, r.doc_id, r.chunk_no) for r in
+             ret.knn_candidates(spark, questions, chunks, 10).collect()}
+    assert split == exact
