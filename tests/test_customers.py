@@ -104,6 +104,7 @@ def test_resolve_matches_brute_force(spark, request, folder):
 
 
 def test_resolve_edge_rows(spark):
+    # Contacts and interactions made up for the test.
     contact = spark.createDataFrame(
         [("c1", "Ada", "Stone", None, "a1"), ("c2", "ada", "STONE", None, "a2"),
          ("c3", "Bob", "Adams", None, None), ("c4", None, None, None, None)],

@@ -67,6 +67,7 @@ def test_extract_and_chunk_match_python(spark, sf01):
 
 
 def test_word_paragraphs(spark):
+    # A minimal Word file made up for the test.
     buf = io.BytesIO()
     xml = ('<w:document xmlns:w="http://schemas.openxmlformats.org/wordprocessingml/2006/main">'
            '<w:body><w:p><w:r><w:t>Tom &amp; Jo</w:t></w:r><w:r><w:t> 0</w:t></w:r></w:p>'
@@ -158,6 +159,7 @@ def test_embedding_laws(spark, sf01):
 
 
 def test_sentiment_rules(spark):
+    # Interactions made up for the test.
     class FixedModel:
         """Made-up classifier for the test: NEGATIVE when the text says 'bad'."""
 

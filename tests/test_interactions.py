@@ -52,6 +52,7 @@ def test_approx_customers_within_error(spark, request, folder):
 
 
 def test_customer_conversations_undated_first(spark):
+    # Interactions made up for the test.
     rows = [("t1", "c", None), ("t2", "c", "2024-01-02 00:00:00"), ("t3", "c", "2024-02-01 00:00:00"),
             ("t4", "d", None)]
     df = (spark.createDataFrame(rows, "id string, customer_id string, ts string")

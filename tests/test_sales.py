@@ -39,6 +39,7 @@ def test_against_duckdb(spark, request, folder, name, sql, ordered):
 
 
 def test_shared_id_takes_account_values(spark):
+    # Accounts made up for the test.
     account = spark.createDataFrame(
         [("A1", "Acme", "Retail", None, None, None, None)],
         "id string, name string, industry string, phone string, billing_city string, "
