@@ -76,3 +76,20 @@ def test_transcripts_for_name_needs_two_words(spark, sf01):
                            "sentiment", "object_type", "last_modified"]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_fanout_reproduces_joined_counts(spark):
+    # Contacts, interactions and deals made up for the test.
+    transcripts = spark.createDataFrame(
+        [("t1", "c1", "NEGATIVE"), ("t2", "c1", "NEGATIVE"), ("t3", "c2", "positive")],
+        "id string, customer_id string, sentiment string")
+    contact = spark.createDataFrame([("c1", "Ann", "Lee", None, "a1"), ("c2", "Bo", "Yu", None, "a2")],
+                                    "id string, first_name string, last_name string, "
+                                    "email string, account_id string")
+    opportunity = spark.createDataFrame(
+        [("o1", "10", "a1"), ("o2", "20", "a1"), ("o3", " 30 ", "a1"), ("o4", "n/a", "a1")],
+        "id string, amount string, account_id string")
+    plain = ops.customers_sentiment_revenue(transcripts, contact, opportunity).collect()
+    assert [(r.id, r.interaction_count, str(r.total_revenue)) for r in plain] == [("c1", 2, "60.00")]
+    fan = ops.customers_sentiment_revenue(transcripts, contact, opportunity, fanout=True).collect()
+    assert [(r.id, r.interaction_count, str(r.total_revenue)) for r in fan] == [("c1", 6, "120.00")]

@@ -62,3 +62,13 @@ def test_numeric_text_rules(spark):
     assert str(got["a"]) == "12.75" and str(got["b"]) == "1.50"
     assert got["c"] is None and got["d"] is None and got["f"] is None and got["g"] is None
     assert str(got["e"]) == "4500000.00"
+
+
+def test_status_filter_against_duckdb(spark, sf01):
+    got = rows_of(sales.cases_by_priority(spark.read.parquet(f"{sf01}/case_table.parquet"),
+                                          status="Open"))
+    expected = duck_rows(duck_for(sf01), """
+        SELECT coalesce(nullif(trim(priority, ' '), ''), 'Unknown') AS priority,
+               CAST(count(*) AS BIGINT) AS n
+        FROM case_table WHERE status = 'Open' GROUP BY 1 ORDER BY n DESC, priority""")
+    assert got == expected
