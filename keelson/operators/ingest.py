@@ -97,6 +97,12 @@ def feed_records(pages: DataFrame, feeds: list[str]) -> DataFrame:
             .filter(F.col("record_id").isNotNull()))
 
 
+def counted(records: DataFrame, feeds: list[str]) -> DataFrame:
+    """Records (from :func:`page_records` or a parsed batch) of the given
+    feeds that carry a non-empty Id."""
+    return records.filter(F.col("feed").isin(feeds) & F.col("record_id").isNotNull())
+
+
 def normalize(records: DataFrame, feed: str) -> DataFrame:
     """Typed rows of one feed with their arrival columns.
 
@@ -191,9 +197,13 @@ def public(df: DataFrame, columns: list[str]) -> DataFrame:
 def sync_feed(stored: DataFrame | None, pages: DataFrame, feed: str) -> DataFrame:
     """Merged table (with arrival columns) of one CRM, business-account or
     document feed."""
+    return sync_feed_records(stored, feed_records(pages, [feed]), feed)
+
+
+def sync_feed_records(stored: DataFrame | None, records: DataFrame, feed: str) -> DataFrame:
+    """As :func:`sync_feed`, from records that are already parsed."""
     _, columns = FEED_TABLES[feed]
-    changes = normalize(feed_records(pages, [feed]), feed)
-    return merge_newest(stored, changes, columns)
+    return merge_newest(stored, normalize(counted(records, [feed]), feed), columns)
 
 
 def sync_transcripts(stored: DataFrame | None, pages: DataFrame,
@@ -233,12 +243,18 @@ def _interaction_changes(pages: DataFrame) -> DataFrame:
 def load_raw_objects(pages: DataFrame) -> DataFrame:
     """One raw JSON row per record id of the six CRM feeds: data and
     last_modified of the newest version, object_name of the earliest."""
-    recs = feed_records(pages, CRM_FEEDS).select(
+    merged = merge_raw(None, feed_records(pages, CRM_FEEDS))
+    return merged.select("id", "object_name", "data", "last_modified")
+
+
+def merge_raw(previous: DataFrame | None, records: DataFrame) -> DataFrame:
+    """Raw object table (with arrival columns) after merging parsed records
+    of the six CRM feeds into ``previous``."""
+    recs = counted(records, CRM_FEEDS).select(
         F.col("record_id").alias("id"), F.col("feed").alias("object_name"),
         record_json().alias("data"), modified_at().alias("last_modified"),
         *arrival_from_page())
-    merged = merge_newest(None, recs, ["object_name", "data"], frozen=["object_name"])
-    return merged.select("id", "object_name", "data", "last_modified")
+    return merge_newest(previous, recs, ["object_name", "data"], frozen=["object_name"])
 
 
 def cursor_name(feed: str) -> str:
@@ -252,13 +268,18 @@ def cursor_name(feed: str) -> str:
 def sync_cursors(pages: DataFrame) -> DataFrame:
     """Newest parsed LastModifiedDate per feed cursor among counted records
     (Account_B2B counts business-account records only)."""
-    recs = feed_records(pages, CRM_FEEDS + INTERACTION_FEEDS + ["ContentVersion", "Account_B2B"])
+    return cursors_from_records(page_records(pages))
+
+
+def cursors_from_records(records: DataFrame) -> DataFrame:
+    """As :func:`sync_cursors`, from records that are already parsed."""
+    recs = counted(records, CRM_FEEDS + INTERACTION_FEEDS + ["ContentVersion", "Account_B2B"])
     business = field_text("$.RecordType.DeveloperName") == BUSINESS_RECORD_TYPE
-    counted = recs.filter((F.col("feed") != "Account_B2B") | business)
+    kept = recs.filter((F.col("feed") != "Account_B2B") | business)
     name = (F.when(F.col("feed").isin(INTERACTION_FEEDS), F.concat(F.lit("transcript_"), "feed"))
             .when(F.col("feed") == "ContentVersion", F.lit("documents_ContentVersion"))
             .otherwise(F.col("feed")))
-    return (counted.groupBy(name.alias("object_name"))
+    return (kept.groupBy(name.alias("object_name"))
             .agg(F.max(modified_at()).alias("last_sync_time")))
 
 

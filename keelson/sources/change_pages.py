@@ -39,7 +39,12 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """page_id, feed, landed_at and reason of every unusable page (once per
     page_id)."""
-    return (parsed_pages(pages).filter(F.col("reject_reason").isNotNull())
+    return rejects_from_parsed(parsed_pages(pages))
+
+
+def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Rejected pages of an already parsed page table."""
+    return (parsed.filter(F.col("reject_reason").isNotNull())
             .select("page_id", "feed", "landed_at", F.col("reject_reason").alias("reason"))
             .dropDuplicates(["page_id"]))
 
@@ -54,7 +59,12 @@ def page_records(pages: DataFrame) -> DataFrame:
     page bodies. Listings that must show each record once call
     :func:`distinct_pages` first.
     """
-    good = parsed_pages(pages).filter(F.col("reject_reason").isNull())
+    return records_from_parsed(parsed_pages(pages))
+
+
+def records_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Records of an already parsed page table (see :func:`page_records`)."""
+    good = parsed.filter(F.col("reject_reason").isNull())
     exploded = good.select("page_id", "feed", "landed_at",
                            F.posexplode("recs").alias("position", "rec"))
     record_id = _v("$.Id", type_="string")
