@@ -208,11 +208,18 @@ def sync_feed_records(stored: DataFrame | None, records: DataFrame, feed: str) -
 
 def sync_transcripts(stored: DataFrame | None, pages: DataFrame,
                      model_factory=None) -> DataFrame:
+    """Merged transcripts from raw pages (see :func:`sync_transcripts_records`)."""
+    return sync_transcripts_records(stored, page_records(
+        pages.filter(F.col("feed").isin(INTERACTION_FEEDS))), model_factory)
+
+
+def sync_transcripts_records(stored: DataFrame | None, records: DataFrame,
+                             model_factory=None) -> DataFrame:
     """Merged transcripts: subject, description, sentiment and last_modified
     of the newest version, the other columns as first stored or arrived.
     Only rows whose winning version is new are scored; stored rows keep
     their label."""
-    changes = _interaction_changes(pages).withColumn("_scored", F.lit(False))
+    changes = _interaction_changes_records(records).withColumn("_scored", F.lit(False))
     base = None
     if stored is not None:
         base = stored if "_scored" in stored.columns else stored.withColumn("_scored", F.lit(True))
@@ -235,8 +242,12 @@ def all_interactions(pages: DataFrame) -> DataFrame:
 
 
 def _interaction_changes(pages: DataFrame) -> DataFrame:
-    records = feed_records(pages, INTERACTION_FEEDS)
-    task, event = (normalize(records, feed) for feed in INTERACTION_FEEDS)
+    return _interaction_changes_records(feed_records(pages, INTERACTION_FEEDS))
+
+
+def _interaction_changes_records(records: DataFrame) -> DataFrame:
+    recs = counted(records, INTERACTION_FEEDS)
+    task, event = (normalize(recs, feed) for feed in INTERACTION_FEEDS)
     return task.unionByName(event)
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from keelson.operators import ingest as ing
 from keelson.operators.schema import add_missing_columns
 from keelson.session import new_run_dir
-from keelson.sources.change_pages import rejected_pages
+from keelson.sources.change_pages import (
+    parsed_pages, records_from_parsed, rejected_pages, rejects_from_parsed)
 from keelson.sources.snapshots import SnapshotStore
 from keelson.sources.tables import Tables, read_table
 
@@ -43,19 +44,20 @@ def sync_feed_job(spark: SparkSession, data_dir: str, feed: str,
     table, columns = ing.FEED_TABLES[feed]
     version = _next_version(store, table)
     cursor_version = _next_version(store, "sync_metadata")
-    store.write("rejects", rejected_pages(pages), version=version, commit=False,
+    # Pages are parsed once and kept (memory, spilling to disk) while the
+    # rejects, the merged table and the cursor are written from the parse.
+    parsed = parsed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    store.write("rejects", rejects_from_parsed(parsed), version=version, commit=False,
                 read_back=False)
     stored = read_table(spark, data_dir, table) if table != "documents" else None
-    # Pages are parsed once: the typed changes feed both the merge and the
-    # cursor, and are kept (memory, spilling to disk) between the two writes.
-    changes = ing.normalize(ing.feed_records(pages, [feed]), feed).persist(StorageLevel.MEMORY_AND_DISK)
+    changes = ing.normalize(ing.counted(records_from_parsed(parsed), [feed]), feed)
     store.write(table, ing.merge_newest(stored, changes, columns), version=version,
                 commit=False, read_back=False)
     batch = changes.groupBy(F.lit(ing.cursor_name(feed)).alias("object_name")).agg(
         F.max("last_modified").alias("last_sync_time"))
     store.write("sync_metadata", ing.advance_cursors(store.read("sync_metadata"), batch),
                 version=cursor_version, commit=False, read_back=False)
-    changes.unpersist()
+    parsed.unpersist()
     store.commit([("rejects", version), (table, version), ("sync_metadata", cursor_version)])
     return ing.public(store.read(table, version), columns)
 
@@ -103,13 +105,17 @@ def sync_transcripts(spark: SparkSession, data_dir: str, model_factory=None,
     pages = tables.change_pages.filter(F.col("feed").isin(ing.INTERACTION_FEEDS))
     version = _next_version(store, "transcripts")
     cursor_version = _next_version(store, "sync_metadata")
-    store.write("rejects", rejected_pages(pages), version=version, commit=False,
+    parsed = parsed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    records = records_from_parsed(parsed)
+    store.write("rejects", rejects_from_parsed(parsed), version=version, commit=False,
                 read_back=False)
-    store.write("transcripts", ing.sync_transcripts(tables.transcripts, pages, model_factory),
+    store.write("transcripts",
+                ing.sync_transcripts_records(tables.transcripts, records, model_factory),
                 version=version, commit=False, read_back=False)
-    batch = ing.sync_cursors(pages)
+    batch = ing.cursors_from_records(records)
     store.write("sync_metadata", ing.advance_cursors(store.read("sync_metadata"), batch),
                 version=cursor_version, commit=False, read_back=False)
+    parsed.unpersist()
     store.commit([("rejects", version), ("transcripts", version),
                   ("sync_metadata", cursor_version)])
     return ing.public(store.read("transcripts", version), ing.TRANSCRIPT_COLUMNS)
@@ -125,11 +131,16 @@ def sync_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw JSON per record id, written partitioned by object_name."""
     store = _store(spark, "raw-objects", None)
-    pages = Tables(spark, data_dir).change_pages
-    store.write("rejects", rejected_pages(pages))
-    written = store.write("salesforce_objects", ing.load_raw_objects(pages),
-                          partition_by=["object_name"])
-    return written.select("id", "object_name", "data", "last_modified")
+    pages = Tables(spark, data_dir).change_pages.filter(F.col("feed").isin(ing.CRM_FEEDS))
+    parsed = parsed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    store.write("rejects", rejects_from_parsed(parsed), commit=False, read_back=False)
+    raw = ing.merge_raw(None, records_from_parsed(parsed)).select(
+        "id", "object_name", "data", "last_modified")
+    store.write("salesforce_objects", raw, partition_by=["object_name"], commit=False,
+                read_back=False)
+    parsed.unpersist()
+    store.commit([("rejects", 0), ("salesforce_objects", 0)])
+    return store.read("salesforce_objects").select("id", "object_name", "data", "last_modified")
 
 
 def read_change_pages(spark: SparkSession, data_dir: str) -> DataFrame:
