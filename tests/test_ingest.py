@@ -250,3 +250,16 @@ def test_only_new_winners_are_scored(spark, sf01):
     rows = merged.collect()
     changed = [r for r in rows if r["_src"] == 1]
     assert calls.value <= len(changed) < len(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_scan_changes_after_cursor(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    since = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+    pages = spark.read.parquet(f"{data_dir}/change_pages.parquet")
+    got = {(r.page_id, r.position) for r in ing.scan_changes(pages, "Contact", since).collect()}
+    naive = since.replace(tzinfo=None)
+    expected = {(p.page_id, pos) for p, pos, rec in records_of(spark, data_dir, ["Contact"])
+                if strict(rec.get("LastModifiedDate")) is not None
+                and strict(rec.get("LastModifiedDate")) > naive}
+    assert got == expected
