@@ -263,3 +263,32 @@ def test_scan_changes_after_cursor(spark, request, folder):
                 if strict(rec.get("LastModifiedDate")) is not None
                 and strict(rec.get("LastModifiedDate")) > naive}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_sync_writes_rejects_and_cursor(spark, request, folder, tmp_path):
+    from keelson.sources.snapshots import SnapshotStore
+    data_dir = request.getfixturevalue(folder)
+    store = SnapshotStore(spark, str(tmp_path / "state"))
+    jobs.sync_feed_job(spark, data_dir, "Contact", store)
+    rows = spark.read.parquet(f"{data_dir}/change_pages.parquet").collect()
+    bad = set()
+    for r in rows:
+        if r.feed != "Contact":
+            continue
+        try:
+            body = json.loads(r.body)
+        except ValueError:
+            bad.add(r.page_id)
+            continue
+        if not isinstance(body, dict) or not isinstance(body.get("records"), list):
+            bad.add(r.page_id)
+    assert {r.page_id for r in store.read("rejects").collect()} == bad
+    cursor = {r.object_name: r.last_sync_time for r in store.read("sync_metadata").collect()}
+    times = [strict(rec.get("LastModifiedDate")) for _, _, rec in
+             records_of(spark, data_dir, ["Contact"])]
+    known = [t for t in times if t is not None]
+    assert cursor == {"Contact": max(known) if known else None}
+    # A second run on the same store advances from the first and keeps one row per feed.
+    jobs.sync_feed_job(spark, data_dir, "Contact", store)
+    assert store.read("sync_metadata").count() == 1
