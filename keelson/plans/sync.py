@@ -147,7 +147,7 @@ def read_change_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened records; rejected pages are written with their reason."""
     store = _store(spark, "read-pages", None)
     pages = Tables(spark, data_dir).change_pages
-    store.write("rejects", rejected_pages(pages))
+    store.write("rejects", rejected_pages(pages), read_back=False)
     return ing.read_change_pages(pages)
 
 
