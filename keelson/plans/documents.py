@@ -44,12 +44,17 @@ def read_document_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
                                     Tables(spark, data_dir).doc_blobs)
 
 
-def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return emb.embed_text(Tables(spark, data_dir).chat_questions, "text", "query_id")
+def embed_text(spark: SparkSession, data_dir: str, model_factory=None) -> DataFrame:
+    """Sentence vector of every chat question (see ``operators.models`` for
+    plugging in an exported encoder)."""
+    return emb.embed_text(Tables(spark, data_dir).chat_questions, "text", "query_id",
+                          model_factory)
 
 
-def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score(Tables(spark, data_dir).transcripts)
+def score_sentiment(spark: SparkSession, data_dir: str, model_factory=None) -> DataFrame:
+    """Fresh sentiment label of every interaction (see ``operators.models``
+    for plugging in an exported classifier)."""
+    return score(Tables(spark, data_dir).transcripts, model_factory)
 
 
 def build_doc_corpus(spark: SparkSession, data_dir: str, model_factory=None) -> DataFrame:
