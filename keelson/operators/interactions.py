@@ -358,3 +358,22 @@ FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
       FROM transcripts WHERE customer_id IS NOT NULL) t
 WHERE rk <= 20
 """
+
+BUSIEST_CUSTOMER_CONVERSATIONS_SQL = """
+WITH top AS (
+  SELECT customer_id FROM transcripts WHERE customer_id IS NOT NULL
+  GROUP BY customer_id ORDER BY count(*) DESC, customer_id LIMIT 1
+)
+SELECT CAST(row_number() OVER (ORDER BY last_modified DESC NULLS FIRST, id) AS INTEGER) AS rank,
+       id, subject, description, sentiment, object_type, last_modified
+FROM transcripts WHERE customer_id = (SELECT customer_id FROM top)
+ORDER BY last_modified DESC NULLS FIRST, id LIMIT 20
+"""
+
+TRANSCRIPTS_FOR_NAME_SQL = """
+SELECT t.id, c.first_name, c.last_name, t.subject, t.description, t.sentiment, t.object_type,
+       t.last_modified
+FROM transcripts t JOIN contact c ON c.id = t.customer_id
+WHERE lower(c.first_name) = 'orlena' AND lower(c.last_name) = 'quessard'
+ORDER BY t.last_modified DESC NULLS FIRST, t.id LIMIT 20
+"""

@@ -24,6 +24,8 @@ CASES = [
     ("voicemail_transcripts", ops.VOICEMAIL_TRANSCRIPTS_SQL, True),
     ("sample_transcripts", ops.SAMPLE_TRANSCRIPTS_SQL, True),
     ("transcript_history", ops.TRANSCRIPT_HISTORY_SQL, False),
+    ("customer_conversations", ops.BUSIEST_CUSTOMER_CONVERSATIONS_SQL, True),
+    ("transcripts_for_name", ops.TRANSCRIPTS_FOR_NAME_SQL, True),
 ]
 
 
