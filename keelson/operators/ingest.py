@@ -325,3 +325,60 @@ def parse_source_timestamps(pages: DataFrame) -> DataFrame:
     return (page_records(distinct_pages(pages)).filter(F.col("record_id").isNotNull())
             .select("page_id", "position", raw.alias("raw"),
                     source_ts_strict(raw).alias("strict"), source_ts_lenient(raw).alias("lenient")))
+
+
+def _merged_feed_sql(feed: str) -> str:
+    """DuckDB statement of one feed's merge into its stored table: usable
+    pages once per page_id, records with a non-empty string Id, strict
+    times, newest version per id with the stored row as earliest arrival."""
+    table, columns = FEED_TABLES[feed]
+    fields = FEED_FIELDS[feed]
+    def expr(c):
+        if c in fields:
+            return f"json_extract_string(rec, '$.{fields[c]}')"
+        if c == "wc_order_id_c":
+            return ("coalesce(nullif(json_extract_string(rec, '$.WC_Order_ID__c'), ''), "
+                    "json_extract_string(rec, '$.WC_Order_ID_c'))")
+        raise ValueError(c)
+    cols = ", ".join(f"{expr(c)} AS {c}" for c in columns)
+    plain = ", ".join(columns)
+    return f"""
+WITH pages AS (
+  SELECT page_id, any_value(landed_at) AS landed_at, any_value(body) AS body
+  FROM change_pages WHERE feed = '{feed}' GROUP BY page_id
+), good AS (
+  SELECT page_id, landed_at, body FROM pages
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.records') = 'ARRAY'
+), recs AS (
+  SELECT page_id, landed_at, pos, json_extract(body, '$.records[' || pos || ']') AS rec
+  FROM good, range(CAST(json_array_length(body, '$.records') AS BIGINT)) t(pos)
+), versions AS (
+  SELECT json_extract_string(rec, '$.Id') AS id, {cols},
+         CASE WHEN regexp_full_match(json_extract_string(rec, '$.LastModifiedDate'),
+                                     '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.000\\+0000')
+              THEN try_strptime(json_extract_string(rec, '$.LastModifiedDate'),
+                                '%Y-%m-%dT%H:%M:%S.000+0000') END AS last_modified,
+         1 AS src, landed_at, page_id, pos
+  FROM recs
+  WHERE json_type(rec, '$.Id') = 'VARCHAR' AND json_extract_string(rec, '$.Id') <> ''
+), stored AS (
+  SELECT id, {plain}, CAST(last_modified AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_modified,
+         0 AS src, NULL::TIMESTAMPTZ AS landed_at, NULL::BIGINT AS page_id, NULL::BIGINT AS pos
+  FROM {table}
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_modified IS NULL, last_modified DESC,
+                               src DESC, landed_at DESC NULLS LAST, page_id DESC NULLS LAST,
+                               pos DESC NULLS LAST) AS rk
+  FROM (SELECT * FROM stored UNION ALL SELECT * FROM versions)
+)
+SELECT id, {plain}, last_modified FROM ranked WHERE rk = 1
+"""
+
+
+# DuckDB statements of the six CRM sync merges, used as independent checks.
+SYNC_ACCOUNTS_SQL = _merged_feed_sql("Account")
+SYNC_CONTACTS_SQL = _merged_feed_sql("Contact")
+SYNC_OPPORTUNITIES_SQL = _merged_feed_sql("Opportunity")
+SYNC_ORDERS_SQL = _merged_feed_sql("Order")
+SYNC_ORDER_ITEMS_SQL = _merged_feed_sql("OrderItem")
+SYNC_CASES_SQL = _merged_feed_sql("Case")

@@ -292,3 +292,17 @@ def test_sync_writes_rejects_and_cursor(spark, request, folder, tmp_path):
     # A second run on the same store advances from the first and keeps one row per feed.
     jobs.sync_feed_job(spark, data_dir, "Contact", store)
     assert store.read("sync_metadata").count() == 1
+
+
+SQL_JOBS = [("sync_accounts", ing.SYNC_ACCOUNTS_SQL), ("sync_contacts", ing.SYNC_CONTACTS_SQL),
+            ("sync_opportunities", ing.SYNC_OPPORTUNITIES_SQL), ("sync_orders", ing.SYNC_ORDERS_SQL),
+            ("sync_order_items", ing.SYNC_ORDER_ITEMS_SQL), ("sync_cases", ing.SYNC_CASES_SQL)]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+@pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j for j, _ in SQL_JOBS])
+def test_sync_against_duckdb(spark, request, folder, job, sql):
+    from tests.conftest import assert_same_rows, duck_for, duck_rows, rows_of
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(rows_of(getattr(jobs, job)(spark, data_dir)),
+                     duck_rows(duck_for(data_dir), sql))
