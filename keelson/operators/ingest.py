@@ -327,58 +327,109 @@ def parse_source_timestamps(pages: DataFrame) -> DataFrame:
                     source_ts_strict(raw).alias("strict"), source_ts_lenient(raw).alias("lenient")))
 
 
-def _merged_feed_sql(feed: str) -> str:
-    """DuckDB statement of one feed's merge into its stored table: usable
-    pages once per page_id, records with a non-empty string Id, strict
-    times, newest version per id with the stored row as earliest arrival."""
-    table, columns = FEED_TABLES[feed]
-    fields = FEED_FIELDS[feed]
-    def expr(c):
-        if c in fields:
-            return f"json_extract_string(rec, '$.{fields[c]}')"
-        if c == "wc_order_id_c":
-            return ("coalesce(nullif(json_extract_string(rec, '$.WC_Order_ID__c'), ''), "
-                    "json_extract_string(rec, '$.WC_Order_ID_c'))")
-        raise ValueError(c)
-    cols = ", ".join(f"{expr(c)} AS {c}" for c in columns)
-    plain = ", ".join(columns)
-    return f"""
-WITH pages AS (
-  SELECT page_id, any_value(landed_at) AS landed_at, any_value(body) AS body
-  FROM change_pages WHERE feed = '{feed}' GROUP BY page_id
+_SQL_STRICT_TIME = """CASE WHEN regexp_full_match(json_extract_string(rec, '$.{field}'),
+     '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.000\\+0000')
+   THEN try_strptime(json_extract_string(rec, '$.{field}'), '%Y-%m-%dT%H:%M:%S.000+0000') END"""
+
+_SQL_RECORDS = """
+pages AS (
+  SELECT page_id, any_value(feed) AS feed, any_value(landed_at) AS landed_at,
+         any_value(body) AS body
+  FROM change_pages WHERE feed IN ({feeds}) GROUP BY page_id
 ), good AS (
-  SELECT page_id, landed_at, body FROM pages
+  SELECT * FROM pages
   WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.records') = 'ARRAY'
 ), recs AS (
-  SELECT page_id, landed_at, pos, json_extract(body, '$.records[' || pos || ']') AS rec
+  SELECT page_id, feed, landed_at, pos, json_extract(body, '$.records[' || pos || ']') AS rec
   FROM good, range(CAST(json_array_length(body, '$.records') AS BIGINT)) t(pos)
-), versions AS (
+), counted AS (
+  SELECT * FROM recs
+  WHERE json_type(rec, '$.Id') = 'VARCHAR' AND json_extract_string(rec, '$.Id') <> ''
+)"""
+
+
+def _sql_field(c: str, fields: dict[str, str]) -> str:
+    if c in fields:
+        return f"json_extract_string(rec, '$.{fields[c]}')"
+    if c == "wc_order_id_c":
+        return ("coalesce(nullif(json_extract_string(rec, '$.WC_Order_ID__c'), ''), "
+                "json_extract_string(rec, '$.WC_Order_ID_c'))")
+    if c == "s3_path":
+        return ("'docs/' || json_extract_string(rec, '$.Id') || CASE WHEN "
+                "coalesce(json_extract_string(rec, '$.FileExtension'), '') <> '' "
+                "THEN '.' || json_extract_string(rec, '$.FileExtension') ELSE '' END")
+    raise ValueError(c)
+
+
+def _merged_feed_sql(feed: str, with_stored: bool = True) -> str:
+    """DuckDB statement of one feed's merge: usable pages once per page_id,
+    records with a non-empty string Id, strict times, newest version per id
+    with the stored row (when there is one) as the earliest arrival."""
+    table, columns = FEED_TABLES[feed]
+    fields = FEED_FIELDS[feed]
+    cols = ", ".join(f"{_sql_field(c, fields)} AS {c}" for c in columns)
+    plain = ", ".join(columns)
+    stored = (f"""SELECT id, {plain},
+         CAST(last_modified AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_modified, 0 AS src,
+         NULL::TIMESTAMPTZ AS landed_at, NULL::BIGINT AS page_id, NULL::BIGINT AS pos
+  FROM {table} UNION ALL"""
+              if with_stored else "")
+    return f"""
+WITH {_SQL_RECORDS.format(feeds=repr(feed))}, versions AS (
   SELECT json_extract_string(rec, '$.Id') AS id, {cols},
-         CASE WHEN regexp_full_match(json_extract_string(rec, '$.LastModifiedDate'),
-                                     '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.000\\+0000')
-              THEN try_strptime(json_extract_string(rec, '$.LastModifiedDate'),
-                                '%Y-%m-%dT%H:%M:%S.000+0000') END AS last_modified,
+         {_SQL_STRICT_TIME.format(field='LastModifiedDate')} AS last_modified,
          1 AS src, landed_at, page_id, pos
-  FROM recs
-  WHERE json_type(rec, '$.Id') = 'VARCHAR' AND json_extract_string(rec, '$.Id') <> ''
-), stored AS (
-  SELECT id, {plain}, CAST(last_modified AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_modified,
-         0 AS src, NULL::TIMESTAMPTZ AS landed_at, NULL::BIGINT AS page_id, NULL::BIGINT AS pos
-  FROM {table}
+  FROM counted
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_modified IS NULL, last_modified DESC,
                                src DESC, landed_at DESC NULLS LAST, page_id DESC NULLS LAST,
                                pos DESC NULLS LAST) AS rk
-  FROM (SELECT * FROM stored UNION ALL SELECT * FROM versions)
+  FROM ({stored} SELECT * FROM versions)
 )
 SELECT id, {plain}, last_modified FROM ranked WHERE rk = 1
 """
 
 
-# DuckDB statements of the six CRM sync merges, used as independent checks.
+ALL_INTERACTIONS_SQL = f"""
+WITH {_SQL_RECORDS.format(feeds="'Task', 'Event'")}, versions AS (
+  SELECT json_extract_string(rec, '$.Id') AS id, feed AS object_type,
+         nullif(json_extract_string(rec, '$.Subject'), '') AS subject,
+         nullif(json_extract_string(rec, '$.Description'), '') AS description,
+         json_extract_string(rec, '$.WhoId') AS who_id,
+         json_extract_string(rec, '$.WhatId') AS what_id,
+         coalesce(nullif(json_extract_string(rec, '$.WhoId'), ''),
+                  json_extract_string(rec, '$.WhatId')) AS customer_id,
+         {_SQL_STRICT_TIME.format(field='LastModifiedDate')} AS last_modified,
+         landed_at, page_id, pos
+  FROM counted
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_modified IS NULL, last_modified DESC,
+                               landed_at DESC, page_id DESC, pos DESC) AS rk
+  FROM versions
+)
+SELECT id, object_type, subject, description, who_id, what_id, customer_id, last_modified
+FROM ranked WHERE rk = 1
+"""
+
+SYNC_CURSORS_SQL = f"""
+WITH {_SQL_RECORDS.format(feeds="'Account', 'Contact', 'Opportunity', 'Order', 'OrderItem', 'Case', 'Task', 'Event', 'ContentVersion', 'Account_B2B'")}
+SELECT CASE WHEN feed IN ('Task', 'Event') THEN 'transcript_' || feed
+            WHEN feed = 'ContentVersion' THEN 'documents_ContentVersion'
+            ELSE feed END AS object_name,
+       max({_SQL_STRICT_TIME.format(field='LastModifiedDate')}) AS last_sync_time
+FROM counted
+WHERE feed <> 'Account_B2B'
+   OR json_extract_string(rec, '$.RecordType.DeveloperName') = 'Business_Account'
+GROUP BY 1
+"""
+
+
+# DuckDB statements of the sync merges, used as independent checks.
 SYNC_ACCOUNTS_SQL = _merged_feed_sql("Account")
 SYNC_CONTACTS_SQL = _merged_feed_sql("Contact")
 SYNC_OPPORTUNITIES_SQL = _merged_feed_sql("Opportunity")
 SYNC_ORDERS_SQL = _merged_feed_sql("Order")
 SYNC_ORDER_ITEMS_SQL = _merged_feed_sql("OrderItem")
 SYNC_CASES_SQL = _merged_feed_sql("Case")
+SYNC_DOCUMENTS_SQL = _merged_feed_sql("ContentVersion", with_stored=False)
+REBUILT_ORDERS_SQL = _merged_feed_sql("Order", with_stored=False)
