@@ -411,6 +411,18 @@ SELECT id, object_type, subject, description, who_id, what_id, customer_id, last
 FROM ranked WHERE rk = 1
 """
 
+PARSED_SOURCE_TIMESTAMPS_SQL = f"""
+WITH {_SQL_RECORDS.format(feeds="'Account', 'Contact', 'Opportunity', 'Order', 'OrderItem', 'Case', 'Task', 'Event', 'ContentVersion', 'Account_B2B'")}
+SELECT page_id, CAST(pos AS INTEGER) AS position,
+       json_extract_string(rec, '$.LastModifiedDate') AS raw,
+       {_SQL_STRICT_TIME.format(field='LastModifiedDate')} AS strict,
+       CASE WHEN regexp_full_match(json_extract_string(rec, '$.LastModifiedDate'),
+              '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}[+-]\\d{{4}}')
+            THEN try_strptime(json_extract_string(rec, '$.LastModifiedDate'),
+                              '%Y-%m-%dT%H:%M:%S.%g%z') AT TIME ZONE 'UTC' END AS lenient
+FROM counted
+"""
+
 SYNC_CURSORS_SQL = f"""
 WITH {_SQL_RECORDS.format(feeds="'Account', 'Contact', 'Opportunity', 'Order', 'OrderItem', 'Case', 'Task', 'Event', 'ContentVersion', 'Account_B2B'")}
 SELECT CASE WHEN feed IN ('Task', 'Event') THEN 'transcript_' || feed

@@ -298,7 +298,8 @@ SQL_JOBS = [("sync_accounts", ing.SYNC_ACCOUNTS_SQL), ("sync_contacts", ing.SYNC
             ("sync_opportunities", ing.SYNC_OPPORTUNITIES_SQL), ("sync_orders", ing.SYNC_ORDERS_SQL),
             ("sync_order_items", ing.SYNC_ORDER_ITEMS_SQL), ("sync_cases", ing.SYNC_CASES_SQL),
             ("sync_documents", ing.SYNC_DOCUMENTS_SQL), ("rebuild_orders", ing.REBUILT_ORDERS_SQL),
-            ("all_interactions", ing.ALL_INTERACTIONS_SQL), ("sync_cursors", ing.SYNC_CURSORS_SQL)]
+            ("all_interactions", ing.ALL_INTERACTIONS_SQL), ("sync_cursors", ing.SYNC_CURSORS_SQL),
+            ("parse_source_timestamps", ing.PARSED_SOURCE_TIMESTAMPS_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
