@@ -17,3 +17,7 @@ def add_missing_columns(df: DataFrame, names: list[str], type_: str = "string")
             out = out.withColumn(name, F.lit(None).cast(type_))
             present.add(name.lower())
     return out
+
+
+# DuckDB statement of widening the stored business accounts with ``rating``.
+EVOLVED_B2B_ACCOUNTS_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS rating FROM b2b_accounts"
