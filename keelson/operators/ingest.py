@@ -445,3 +445,4 @@ SYNC_ORDER_ITEMS_SQL = _merged_feed_sql("OrderItem")
 SYNC_CASES_SQL = _merged_feed_sql("Case")
 SYNC_DOCUMENTS_SQL = _merged_feed_sql("ContentVersion", with_stored=False)
 REBUILT_ORDERS_SQL = _merged_feed_sql("Order", with_stored=False)
+PENDING_ACCOUNTS_SQL = _merged_feed_sql("Account", with_stored=False)
