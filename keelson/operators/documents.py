@@ -193,6 +193,19 @@ def replace_session_chunks(corpus: DataFrame, new_chunks: DataFrame, session_id:
     return kept.select(*corpus.columns).unionByName(new_chunks.select(*corpus.columns))
 
 
+def document_files_sql(documents_sql: str) -> str:
+    """DuckDB statement of :func:`read_document_blobs` over the documents that
+    ``documents_sql`` returns."""
+    return f"""
+WITH docs AS ({documents_sql}), matched AS (
+  SELECT d.id, d.title, d.file_extension, d.s3_path, b.length, b.content,
+         row_number() OVER (PARTITION BY d.id ORDER BY b.path) AS rk
+  FROM docs d JOIN doc_blobs b ON ends_with(b.path, '/' || d.s3_path) AND b.length > 0
+)
+SELECT id, title, file_extension, s3_path, length, content FROM matched WHERE rk = 1
+"""
+
+
 ADMIT_FILES_SQL = """
 SELECT path,
        CASE WHEN regexp_extract(path, '[^/]*$') LIKE '%.%'

@@ -15,6 +15,8 @@ from keelson.sources.snapshots import SnapshotStore
 from keelson.sources.tables import Tables
 
 CORPUS_SIZE, CORPUS_OVERLAP = 500, 100
+# DuckDB statement of the document files job over synced document metadata.
+DOCUMENT_FILES_SQL = docs.document_files_sql(ing.SYNC_DOCUMENTS_SQL)
 UPLOAD_SIZE, UPLOAD_OVERLAP = 800, 100
 DEFAULT_SESSION = "sess-0-00000"
 

@@ -295,3 +295,12 @@ def test_grouped_search_splits_both_sides(spark, sf01):
     exact = {(r.query_id, r.rank, r.doc_id, r.chunk_no) for r in
              ret.knn_candidates(spark, questions, chunks, 10).collect()}
     assert split == exact
+
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_read_blobs_against_duckdb(spark, request, folder):
+    from tests.conftest import assert_same_rows, duck_for, duck_rows, rows_of
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(rows_of(jobs.read_document_blobs(spark, data_dir)),
+                     duck_rows(duck_for(data_dir), jobs.DOCUMENT_FILES_SQL))
