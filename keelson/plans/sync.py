@@ -49,7 +49,11 @@ def sync_feed_job(spark: SparkSession, data_dir: str, feed: str,
     parsed = parsed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
     store.write("rejects", rejects_from_parsed(parsed), version=version, commit=False,
                 read_back=False)
-    stored = read_table(spark, data_dir, table) if table != "documents" else None
+    # A store that already holds this table merges into its newest snapshot;
+    # a fresh one starts from the data folder's stored table.
+    stored = store.read(table)
+    if stored is None and table != "documents":
+        stored = read_table(spark, data_dir, table)
     changes = ing.normalize(ing.counted(records_from_parsed(parsed), [feed]), feed)
     store.write(table, ing.merge_newest(stored, changes, columns), version=version,
                 commit=False, read_back=False)
@@ -109,8 +113,10 @@ def sync_transcripts(spark: SparkSession, data_dir: str, model_factory=None,
     records = records_from_parsed(parsed)
     store.write("rejects", rejects_from_parsed(parsed), version=version, commit=False,
                 read_back=False)
+    stored = store.read("transcripts")
     store.write("transcripts",
-                ing.sync_transcripts_records(tables.transcripts, records, model_factory),
+                ing.sync_transcripts_records(stored if stored is not None else tables.transcripts,
+                                             records, model_factory),
                 version=version, commit=False, read_back=False)
     batch = ing.cursors_from_records(records)
     store.write("sync_metadata", ing.advance_cursors(store.read("sync_metadata"), batch),

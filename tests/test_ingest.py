@@ -289,8 +289,13 @@ def test_sync_writes_rejects_and_cursor(spark, request, folder, tmp_path):
              records_of(spark, data_dir, ["Contact"])]
     known = [t for t in times if t is not None]
     assert cursor == {"Contact": max(known) if known else None}
-    # A second run on the same store advances from the first and keeps one row per feed.
-    jobs.sync_feed_job(spark, data_dir, "Contact", store)
+    # A second run on the same store merges into the first run's snapshot, gives the
+    # same table (replayed pages change nothing) and keeps one cursor row per feed.
+    first = {tuple(r) for r in ing.public(store.read("contact"), ing.FEED_TABLES["Contact"][1])
+             .collect()}
+    again = {tuple(r) for r in jobs.sync_feed_job(spark, data_dir, "Contact", store).collect()}
+    assert again == first
+    assert store.latest_version("contact") == 1
     assert store.read("sync_metadata").count() == 1
 
 
