@@ -117,7 +117,9 @@ def test_resolve_edge_rows(spark):
     assert got == {"Ada Stone": "c2", "Ada": "c2", "Zed Nobody": None, "Dam": "c3"}
 
 
-def test_customer_360_sections(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_customer_360_sections(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     view = {r.id: r for r in jobs.customer_360(spark, sf01).collect()}
     contacts = spark.read.parquet(f"{sf01}/contact.parquet").collect()
     assert set(view) == {c.id for c in contacts}
