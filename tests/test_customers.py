@@ -129,6 +129,14 @@ def test_customer_360_sections(spark, request, folder):
     history = {}
     for r in ijobs.transcript_history(spark, sf01).collect():
         history.setdefault(r.customer_id, []).append(r)
+    cases, opps, sentiment = {}, {}, {}
+    for r in sjobs.recent_cases(spark, sf01).collect():
+        cases.setdefault(r.account_id, []).append(r)
+    for r in sjobs.account_opportunities(spark, sf01).collect():
+        opps.setdefault(r.account_id, []).append(r)
+    for r in ijobs.customer_sentiment_summary(spark, sf01).collect():
+        sentiment.setdefault(r.customer_id, []).append(r)
+    profiles = {r.id: r for r in jobs.customer_profiles(spark, sf01).collect()}
     for c in contacts:
         row = view[c.id]
         exp = sorted(purchases.get(c.account_id, []), key=lambda r: r.rank) if c.account_id else []
@@ -136,10 +144,14 @@ def test_customer_360_sections(spark, request, folder):
             [normalize(tuple(p)[1:]) for p in exp]
         assert [p.id for p in row.transcripts] == \
             [h.id for h in sorted(history.get(c.id, []), key=lambda r: r.rank)]
-        assert row.cases is not None and row.opportunities is not None
-        assert row.sentiment is not None
-        counts = [s["count"] for s in row.sentiment]
-        assert counts == sorted(counts, reverse=True)
+        exp_cases = sorted(cases.get(c.account_id, []), key=lambda r: r.rank) if c.account_id else []
+        assert [normalize(tuple(x)) for x in row.cases] == [normalize(tuple(x)[1:]) for x in exp_cases]
+        exp_opps = sorted(opps.get(c.account_id, []), key=lambda r: r.rank) if c.account_id else []
+        assert [x.id for x in row.opportunities] == [x.id for x in exp_opps]
+        exp_sent = sorted(((x.sentiment, x["count"]) for x in sentiment.get(c.id, [])),
+                          key=lambda t: (-t[1], t[0] is not None, t[0] or ""))
+        assert [(x.sentiment, x["count"]) for x in row.sentiment] == exp_sent
+        assert normalize(tuple(row.profile)) == normalize(tuple(profiles[c.id])[1:])
 
 
 def test_customer_360_documents_section(spark, sf001):
