@@ -34,13 +34,25 @@ def _next_version(store: SnapshotStore, table: str) -> int:
 
 
 def sync_feed_job(spark: SparkSession, data_dir: str, feed: str,
-                  store: SnapshotStore | None = None) -> DataFrame:
+                  store: SnapshotStore | None = None, incremental: bool = False) -> DataFrame:
     """Merge one feed into its stored table; write table, rejects and cursor
-    and commit them together."""
+    and commit them together.
+
+    With ``incremental`` and a store that has run before, only pages landed
+    after that run's newest landed_at are read (a filter pushed into the
+    scan) and merged into the previous snapshot; since the merge does not
+    depend on arrival order, the result equals a full re-run as long as pages
+    land with increasing landed_at.
+    """
     store = _store(spark, f"sync-{feed}", store)
     tables = Tables(spark, data_dir)
     # Only this feed's pages are parsed, for both the rejects and the merge.
     pages = tables.change_pages.filter(F.col("feed") == feed)
+    mark = store.read("landing_watermark") if incremental else None
+    if mark is not None:
+        last = mark.filter(F.col("feed") == feed).agg(F.max("landed_at")).first()[0]
+        if last is not None:
+            pages = pages.filter(F.col("landed_at") > F.lit(last))
     table, columns = ing.FEED_TABLES[feed]
     version = _next_version(store, table)
     cursor_version = _next_version(store, "sync_metadata")
@@ -61,8 +73,17 @@ def sync_feed_job(spark: SparkSession, data_dir: str, feed: str,
         F.max("last_modified").alias("last_sync_time"))
     store.write("sync_metadata", ing.advance_cursors(store.read("sync_metadata"), batch),
                 version=cursor_version, commit=False, read_back=False)
+    landed = pages.groupBy("feed").agg(F.max("landed_at").alias("landed_at"))
+    previous_marks = store.read("landing_watermark")
+    if previous_marks is not None:
+        landed = (previous_marks.unionByName(landed).groupBy("feed")
+                  .agg(F.max("landed_at").alias("landed_at")))
+    mark_version = _next_version(store, "landing_watermark")
+    store.write("landing_watermark", landed, version=mark_version, commit=False,
+                read_back=False)
     parsed.unpersist()
-    store.commit([("rejects", version), (table, version), ("sync_metadata", cursor_version)])
+    store.commit([("rejects", version), (table, version), ("sync_metadata", cursor_version),
+                  ("landing_watermark", mark_version)])
     return ing.public(store.read(table, version), columns)
 
 

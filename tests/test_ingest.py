@@ -314,3 +314,26 @@ def test_sync_against_duckdb(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(rows_of(getattr(jobs, job)(spark, data_dir)),
                      duck_rows(duck_for(data_dir), sql))
+
+
+def test_incremental_sync_equals_full_sync(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    from keelson.sources.snapshots import SnapshotStore
+    pages = spark.read.parquet(f"{sf01}/change_pages.parquet")
+    cut = pages.select(F.percentile_approx("landed_at", 0.5)).first()[0]
+    first_dir, second_dir = tmp_path / "first", tmp_path / "second"
+    # Land the older half first, then everything, as two data folders sharing the
+    # stored tables.
+    for folder in (first_dir, second_dir):
+        folder.mkdir()
+        for name in ["contact"]:
+            spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(str(folder / f"{name}.parquet"))
+    pages.filter(F.col("landed_at") <= F.lit(cut)).write.parquet(str(first_dir / "change_pages.parquet"))
+    pages.write.parquet(str(second_dir / "change_pages.parquet"))
+    store = SnapshotStore(spark, str(tmp_path / "state"))
+    jobs.sync_feed_job(spark, str(first_dir), "Contact", store, incremental=True)
+    stepwise = {tuple(r) for r in jobs.sync_feed_job(spark, str(second_dir), "Contact", store,
+                                                       incremental=True).collect()}
+    full = {tuple(r) for r in jobs.sync_contacts(spark, sf01).collect()}
+    assert stepwise == full
