@@ -28,6 +28,36 @@ def _store(spark: SparkSession, job: str, store: SnapshotStore | None) -> Snapsh
     return store or SnapshotStore(spark, new_run_dir(spark, job))
 
 
+def _after_watermark(store: SnapshotStore, pages: DataFrame, incremental: bool) -> DataFrame:
+    """The pages landed after the store's landing watermark of their feed
+    (all pages unless ``incremental`` and the store has run before)."""
+    mark = store.read("landing_watermark") if incremental else None
+    if mark is None:
+        return pages
+    # One row per feed (about ten), so the marks become a literal filter that
+    # Spark pushes into the Parquet scan.
+    marks = {r["feed"]: r["landed_at"] for r in mark.collect() if r["landed_at"] is not None}
+    if not marks:
+        return pages
+    seen = F.lit(False)
+    for feed, landed in marks.items():
+        seen = seen | ((F.col("feed") == F.lit(feed)) & (F.col("landed_at") <= F.lit(landed)))
+    return pages.filter(~seen)
+
+
+def _write_watermark(store: SnapshotStore, pages: DataFrame) -> tuple[str, int]:
+    """Write the newest landed_at per feed (never moving back); returns the
+    uncommitted snapshot for the caller's commit."""
+    landed = pages.groupBy("feed").agg(F.max("landed_at").alias("landed_at"))
+    previous = store.read("landing_watermark")
+    if previous is not None:
+        landed = (previous.unionByName(landed).groupBy("feed")
+                  .agg(F.max("landed_at").alias("landed_at")))
+    version = _next_version(store, "landing_watermark")
+    store.write("landing_watermark", landed, version=version, commit=False, read_back=False)
+    return ("landing_watermark", version)
+
+
 def _next_version(store: SnapshotStore, table: str) -> int:
     latest = store.latest_version(table)
     return 0 if latest is None else latest + 1
@@ -47,12 +77,8 @@ def sync_feed_job(spark: SparkSession, data_dir: str, feed: str,
     store = _store(spark, f"sync-{feed}", store)
     tables = Tables(spark, data_dir)
     # Only this feed's pages are parsed, for both the rejects and the merge.
-    pages = tables.change_pages.filter(F.col("feed") == feed)
-    mark = store.read("landing_watermark") if incremental else None
-    if mark is not None:
-        last = mark.filter(F.col("feed") == feed).agg(F.max("landed_at")).first()[0]
-        if last is not None:
-            pages = pages.filter(F.col("landed_at") > F.lit(last))
+    pages = _after_watermark(store, tables.change_pages.filter(F.col("feed") == feed),
+                             incremental)
     table, columns = ing.FEED_TABLES[feed]
     version = _next_version(store, table)
     cursor_version = _next_version(store, "sync_metadata")
@@ -73,17 +99,10 @@ def sync_feed_job(spark: SparkSession, data_dir: str, feed: str,
         F.max("last_modified").alias("last_sync_time"))
     store.write("sync_metadata", ing.advance_cursors(store.read("sync_metadata"), batch),
                 version=cursor_version, commit=False, read_back=False)
-    landed = pages.groupBy("feed").agg(F.max("landed_at").alias("landed_at"))
-    previous_marks = store.read("landing_watermark")
-    if previous_marks is not None:
-        landed = (previous_marks.unionByName(landed).groupBy("feed")
-                  .agg(F.max("landed_at").alias("landed_at")))
-    mark_version = _next_version(store, "landing_watermark")
-    store.write("landing_watermark", landed, version=mark_version, commit=False,
-                read_back=False)
+    mark = _write_watermark(store, pages)
     parsed.unpersist()
     store.commit([("rejects", version), (table, version), ("sync_metadata", cursor_version),
-                  ("landing_watermark", mark_version)])
+                  mark])
     return ing.public(store.read(table, version), columns)
 
 
@@ -121,13 +140,14 @@ def sync_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_transcripts(spark: SparkSession, data_dir: str, model_factory=None,
-                     store: SnapshotStore | None = None) -> DataFrame:
+                     store: SnapshotStore | None = None, incremental: bool = False) -> DataFrame:
     """Merge Task and Event records into transcripts, scoring only rows whose
     winning version is new; write the table, rejects and both cursors and
-    commit them together."""
+    commit them together. ``incremental`` works as in :func:`sync_feed_job`."""
     store = _store(spark, "sync-transcripts", store)
     tables = Tables(spark, data_dir)
-    pages = tables.change_pages.filter(F.col("feed").isin(ing.INTERACTION_FEEDS))
+    pages = _after_watermark(
+        store, tables.change_pages.filter(F.col("feed").isin(ing.INTERACTION_FEEDS)), incremental)
     version = _next_version(store, "transcripts")
     cursor_version = _next_version(store, "sync_metadata")
     parsed = parsed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
@@ -142,9 +162,10 @@ def sync_transcripts(spark: SparkSession, data_dir: str, model_factory=None,
     batch = ing.cursors_from_records(records)
     store.write("sync_metadata", ing.advance_cursors(store.read("sync_metadata"), batch),
                 version=cursor_version, commit=False, read_back=False)
+    mark = _write_watermark(store, pages)
     parsed.unpersist()
     store.commit([("rejects", version), ("transcripts", version),
-                  ("sync_metadata", cursor_version)])
+                  ("sync_metadata", cursor_version), mark])
     return ing.public(store.read("transcripts", version), ing.TRANSCRIPT_COLUMNS)
 
 

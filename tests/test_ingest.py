@@ -337,3 +337,11 @@ def test_incremental_sync_equals_full_sync(spark, sf01, tmp_path):
                                                        incremental=True).collect()}
     full = {tuple(r) for r in jobs.sync_contacts(spark, sf01).collect()}
     assert stepwise == full
+    for folder in (first_dir, second_dir):
+        spark.read.parquet(f"{sf01}/transcripts.parquet").write.parquet(
+            str(folder / "transcripts.parquet"))
+    tstore = SnapshotStore(spark, str(tmp_path / "tstate"))
+    jobs.sync_transcripts(spark, str(first_dir), store=tstore, incremental=True)
+    stepwise = {tuple(r) for r in jobs.sync_transcripts(spark, str(second_dir), store=tstore,
+                                                          incremental=True).collect()}
+    assert stepwise == {tuple(r) for r in jobs.sync_transcripts(spark, sf01).collect()}
