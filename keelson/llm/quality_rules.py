@@ -23,7 +23,7 @@ Rule = Callable[[Column], Column]
 
 
 def words_of(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), f"[{SPACES}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACES}]+"), "")
 
 
 def repeated_window_words(words: Column, window: int = WINDOW) -> Column:
@@ -42,10 +42,10 @@ def repeated_window_words(words: Column, window: int = WINDOW) -> Column:
             F.transform(p, lambda x, i: F.least(F.coalesce(F.get(p, i + 1) - x, F.lit(window)), F.lit(window))),
             F.lit(0), lambda a, x: a + x))
 
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    grams = let(hashes, lambda h: F.transform(
-        F.sequence(F.lit(0), F.size(h) - window),
-        lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(window)])))
+    # Shifted copies side by side are hashed row by row. The last rows hold
+    # fewer words, each another number, so they equal no other.
+    shifted = [words, *(F.slice(words, k + 1, F.size(words)) for k in range(1, window))]
+    grams = F.transform(F.arrays_zip(*shifted), lambda row: F.xxhash64(row))
     return F.when(F.size(words) < window, 0).otherwise(let(grams, lambda g: F.when(
         F.size(F.array_distinct(g)) == F.size(g), 0).otherwise(covered(g))))
 
@@ -60,14 +60,15 @@ def text_statistics(text: Column) -> Column:
     """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words as a struct."""
     return let(words_of(text), lambda w: F.struct(
         F.size(w).cast("bigint").alias("n_words"),
-        F.aggregate(w, F.lit(0).cast("bigint"), lambda a, x: a + F.length(x)).alias("word_chars"),
+        F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
         F.coalesce(F.regexp_count(text, F.lit(SYMBOLS)), F.lit(0)).cast("bigint").alias("n_symbols"),
         duplicate_lines(text).cast("bigint").alias("n_dup_lines"),
         repeated_window_words(w).cast("bigint").alias("n_repeat_words")))
 
 
-def _share_above(part: str, whole: str, share: float) -> Rule:
-    return lambda text: (F.regexp_count(text, F.lit(part)) > share * F.regexp_count(text, F.lit(whole)))
+def _share_above(part: str, share: float) -> Rule:
+    """Rejects a text of which more than ``share`` of the characters match."""
+    return lambda text: F.regexp_count(text, F.lit(part)) > share * F.length(text)
 
 
 # Rules by name; each is true for a text that it rejects. ``few_words`` and
@@ -78,11 +79,11 @@ BASE_RULES: dict[str, Rule] = {
         100 * repeated_window_words(w) > 20 * F.size(w))),
 }
 FURTHER_RULES: dict[str, Rule] = {
-    "symbols": _share_above(SYMBOLS, f"[^{SPACES}]", 0.04),
-    "capitals": _share_above(r"\p{Lu}", r"\p{L}", 0.6),
-    "exclamations": _share_above("!", WORD, 0.5),
+    "symbols": _share_above(SYMBOLS, 0.035),
+    "capitals": _share_above(r"\p{Lu}", 0.5),
+    "exclamations": _share_above("!", 0.08),
     "duplicate_lines": lambda text: duplicate_lines(text) > 0.3 * F.regexp_count(text, F.lit(f"[^{SPACES}][^\\n]*")),
-    "long_words": lambda text: F.regexp_count(text, F.lit(f"[^{SPACES}]")) > 25 * F.regexp_count(text, F.lit(WORD)),
+    "long_words": lambda text: F.length(text) > 26 * F.regexp_count(text, F.lit(WORD)),
 }
 
 

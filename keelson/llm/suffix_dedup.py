@@ -89,11 +89,10 @@ def _windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 data = np.frombuffer(batch.column(1)[i].as_buffer(), np.uint8)
                 hashes.load(data)
                 start = np.concatenate([np.arange(s["low"], s["high"] + 1) for s in spans.as_py()])
+                rank = mix(hashes.of(start, start + half) * np.uint64(3) + hashes.of(start + length - half, start + length))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(start), batch.column(0)[i].as_py())), pa.array(start),
-                    pa.array(hashes.of(start, start + half).view(np.int64)),
-                    pa.array(hashes.of(start + length - half, start + length).view(np.int64))],
-                    ["doc_key", "start", "rank", "next_rank"])
+                    pa.array(np.full(len(start), batch.column(0)[i].as_py())), pa.array(start.astype(np.int32)),
+                    pa.array(rank.view(np.int64))], ["doc_key", "start", "rank"])
 
     return compute
 
@@ -114,11 +113,10 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     wanted = kinds.select("one.*").groupBy("doc_key").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     ranked = written(docs.join(wanted, "doc_key").select("doc_key", F.col("text").cast("binary"), "spans").mapInArrow(
-        _windows(length), "doc_key long, start long, rank long, next_rank long"), "suffixes")
-    place = F.struct("doc_key", "start")
-    pairs = ranked.groupBy("rank", "next_rank").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-    pairs = pairs.filter("a <> b").select("rank", "next_rank")
-    edges = ranked.join(pairs, ["rank", "next_rank"]).select("doc_key", F.col("start").alias("low"), F.col("start").alias("high"))
+        _windows(length), "doc_key long, start int, rank long"), "suffixes")
+    pairs = ranked.groupBy("rank").count().filter("count > 1").select("rank")
+    start = F.col("start").cast("bigint")
+    edges = ranked.join(pairs, "rank").select("doc_key", start.alias("low"), start.alias("high"))
     return whole.union(edges).select("doc_key", F.col("low").alias("start"), (F.col("high") + length).alias("end"))
 
 
