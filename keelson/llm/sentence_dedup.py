@@ -42,9 +42,11 @@ class _Sentences:
         place = counted(solid)[bounds]
         full = np.flatnonzero(place[1:] > place[:-1])
         spaced = counted(SPACE[data[1:]] & ~SPACE[data[:-1]])
-        self.start, self.end = bounds[full], bounds[full + 1]
+        self.start = bounds[full]
         self.low, self.high = place[full], place[full + 1]
         self.doc = np.searchsorted(offsets, self.start, "right") - 1
+        # What stands between two sentences belongs to the first.
+        self.end = np.minimum(np.append(self.start[1:], len(data))[:len(full)], offsets[self.doc + 1])
         self.words = spaced[np.minimum(self.end, len(spaced) - 1)] - spaced[np.minimum(self.start, len(spaced) - 1)]
         self.first = np.searchsorted(self.doc, np.arange(len(offsets)))
 
