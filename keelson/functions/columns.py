@@ -83,5 +83,6 @@ def utc_month(ts) -> Column:
 
 def contains_pattern(c, text: str) -> Column:
     """Case-insensitive substring test in which '%' matches any run of
-    characters and '_' any single character. NULL never matches."""
-    return F.coalesce(_col(c).ilike("%" + text + "%"), F.lit(False))
+    characters and '_' any single character; a backslash stands for itself.
+    NULL never matches."""
+    return F.coalesce(_col(c).ilike("%" + text.replace("\\", "\\\\") + "%"), F.lit(False))

@@ -87,14 +87,14 @@ def _decode(kind: str, content: bytes, decoders: dict[str, Callable[[bytes], str
         try:
             return word_text(content), None
         except Exception as exc:
-            return None, f"word: {type(exc).__name__}: {exc}"[:500]
+            return None, f"word: {type(exc).__name__}: {exc}"
     decoder = decoders.get(kind)
     if decoder is None:
         return None, f"no decoder for {kind}"
     try:
         return decoder(content), None
     except Exception as exc:
-        return None, f"{kind}: {type(exc).__name__}: {exc}"[:500]
+        return None, f"{kind}: {type(exc).__name__}: {exc}"
 
 
 def extract_text(blobs: DataFrame, decoders: dict[str, Callable[[bytes], str]] | None = None) -> DataFrame:

@@ -154,9 +154,16 @@ def with_arrival(stored: DataFrame) -> DataFrame:
 
 
 def _arrival_key() -> Column:
-    return F.struct(F.col("_src"), F.coalesce("_landed", F.lit(_EPOCH)),
-                    F.coalesce("_page", F.lit(-1).cast("long")),
-                    F.coalesce("_pos", F.lit(-1)))
+    return F.struct(F.col("_src").alias("src"), F.coalesce("_landed", F.lit(_EPOCH)).alias("landed"),
+                    F.coalesce("_page", F.lit(-1).cast("long")).alias("page"),
+                    F.coalesce("_pos", F.lit(-1)).alias("pos"))
+
+
+def _first_arrival(df: DataFrame) -> Column:
+    """When the frozen columns of a row arrived: with the row itself, or
+    earlier if the row is the outcome of a merge."""
+    own = _arrival_key()
+    return (F.coalesce("_first", own) if "_first" in df.columns else own).alias("_first")
 
 
 def _version_key() -> Column:
@@ -168,16 +175,18 @@ def merge_newest(stored: DataFrame | None, changes: DataFrame, columns: list[str
                  frozen: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
     """One row per id: ``columns`` (and ``last_modified``) of the newest
     version; ``frozen`` columns instead come from the earliest arrival.
-    The arrival columns and any ``extra`` bookkeeping columns are kept so
-    that the result can be merged again."""
+    The arrival columns (``_first`` for the frozen ones) and any ``extra``
+    bookkeeping columns are kept so that the result can be merged again."""
     keep = ["id", *columns, "last_modified", *(extra or []), *ARRIVAL]
-    rows = changes.select(*keep)
+    first = lambda df: [_first_arrival(df)] if frozen else []
+    rows = changes.select(*keep, *first(changes))
     if stored is not None:
-        rows = with_arrival(stored).select(*keep).unionByName(rows)
+        stored = with_arrival(stored)
+        rows = stored.select(*keep, *first(stored)).unionByName(rows)
     payload = F.struct(*[F.col(c) for c in keep if c != "id"])
     aggs = [F.max_by(payload, _version_key()).alias("_w")]
     if frozen:
-        aggs.append(F.min_by(F.struct(*[F.col(c) for c in frozen]), _arrival_key()).alias("_f"))
+        aggs.append(F.min_by(F.struct(*frozen, "_first"), F.col("_first")).alias("_f"))
     merged = rows.groupBy("id").agg(*aggs)
     out = []
     for c in keep:
@@ -187,6 +196,8 @@ def merge_newest(stored: DataFrame | None, changes: DataFrame, columns: list[str
             out.append(F.col("_f")[c].alias(c))
         else:
             out.append(F.col("_w")[c].alias(c))
+    if frozen:
+        out.append(F.col("_f")["_first"].alias("_first"))
     return merged.select(*out)
 
 

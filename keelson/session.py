@@ -37,7 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder that jobs write tables and checkpoints under.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none does this fall back to a folder under the SQL warehouse directory,
+    none, and only on a local master, does this fall back to a folder under
+    the SQL warehouse directory,
     registered with ``SparkContext.setCheckpointDir`` so that
     ``DataFrame.checkpoint`` works (the config itself cannot change at run
     time).
@@ -51,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     if sc_dir:
         # SparkContext appends a random sub-folder to the directory it was given.
         return sc_dir.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     fallback = warehouse.rstrip("/") + "/keelson-shared"
     spark.sparkContext.setCheckpointDir(fallback)

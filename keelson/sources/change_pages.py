@@ -10,12 +10,19 @@ instead of failing the job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import source_ts_strict
 
 
+# A JSON number and everything since the one before it, strings taken whole.
+# Numbers are quoted before parsing so that their digits stay as written.
+NUMBER = r"""\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)"""
+
+
 def _v(path: str, col: str = "rec", type_: str | None = None) -> Column:
     if type_ is None:
         return F.expr(f"try_variant_get({col}, '{path}')")
@@ -27,12 +34,13 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     ``reject_reason`` (NULL for a usable page)."""
     parsed = pages.withColumn("v", F.expr("try_parse_json(body)"))
     recs = _v("$.records", "v", "array<variant>")
-    first = F.substring(F.ltrim(F.col("body")), 1, 1)
+    kind = F.expr("schema_of_variant(v)")
+    texts = F.from_json(F.regexp_replace("body", NUMBER, '$1"$2"'), "records array<string>")["records"]
     reason = (F.when(F.col("v").isNull(), F.lit("body is not valid JSON"))
-              .when(first == "[", F.lit("error reply (JSON array)"))
-              .when(first != "{", F.lit("body is not a JSON object"))
+              .when(kind.startswith("ARRAY"), F.lit("error reply (JSON array)"))
+              .when(~kind.startswith("OBJECT"), F.lit("body is not a JSON object"))
               .when(recs.isNull(), F.lit("no records array")))
-    return parsed.select("page_id", "feed", "landed_at", recs.alias("recs"),
+    return parsed.select("page_id", "feed", "landed_at", recs.alias("recs"), texts.alias("texts"),
                          reason.alias("reject_reason"))
 
 
@@ -51,7 +59,8 @@ def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
 
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record of every usable page: page_id, feed, landed_at,
-    position, record_id (non-empty string Id or NULL) and ``rec`` (VARIANT).
+    position, record_id (non-empty string Id or NULL), ``rec`` (VARIANT) and
+    ``rec_text`` (the record's JSON with its numbers quoted as written).
 
     Copies of a page (rows sharing a page_id) are not removed here: the
     keyed merges keep one version per id and copies tie exactly, so they
@@ -66,11 +75,14 @@ def records_from_parsed(parsed: DataFrame) -> DataFrame:
     """Records of an already parsed page table (see :func:`page_records`)."""
     good = parsed.filter(F.col("reject_reason").isNull())
     exploded = good.select("page_id", "feed", "landed_at",
-                           F.posexplode("recs").alias("position", "rec"))
-    record_id = _v("$.Id", type_="string")
+                           F.posexplode(F.arrays_zip("recs", "texts")).alias("position", "r"))
+    exploded = exploded.select("page_id", "feed", "landed_at", "position", F.col("r.recs").alias("rec"),
+                               F.col("r.texts").alias("rec_text"))
+    is_text = F.expr("schema_of_variant(try_variant_get(rec, '$.Id'))") == "STRING"
+    record_id = F.when(is_text, _v("$.Id", type_="string"))
     return exploded.select(
         "page_id", "feed", "landed_at", F.col("position").cast("int").alias("position"),
-        F.when(record_id != "", record_id).alias("record_id"), "rec")
+        F.when(record_id != "", record_id).alias("record_id"), "rec", "rec_text")
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -87,18 +99,20 @@ def field_text(path: str, rec: str = "rec") -> Column:
     """A record field as text: strings exactly, JSON numbers as written,
     NULL when absent or JSON null.
 
-    VARIANT keeps a JSON number with a fraction (``17.0``) as a decimal and
-    prints it without the redundant zero, while a plain integer (``17``) is
-    an integer type; the '.0' is put back for the decimal case.
+    VARIANT keeps the value of a number but not its digits (``17.50``, ``1e6``),
+    so the numbers of a record's own fields are read from its text.
     """
     value = _v(path, rec)
     text = _v(path, rec, "string")
     kind = F.expr(f"schema_of_variant(try_variant_get({rec}, '{path}'))")
-    lost_point = kind.startswith("DECIMAL") & ~text.contains(".") & ~F.lower(text).contains("e")
+    field = re.fullmatch(r"\$\.(\w+)", path)
+    number = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT", "BIGINT")
     is_null = value.isNull() | F.expr(f"is_variant_null(try_variant_get({rec}, '{path}'))")
-    return (F.when(is_null, F.lit(None).cast("string"))
-            .when(lost_point, F.concat(text, F.lit(".0")))
-            .otherwise(text))
+    out = F.when(is_null, F.lit(None).cast("string"))
+    if field:
+        written = F.from_json(f"{rec}_text", f"`{field[1]}` string")[field[1]]
+        out = out.when(number, F.coalesce(written, text))
+    return out.otherwise(text)
 
 
 def modified_at(rec: str = "rec") -> Column:
