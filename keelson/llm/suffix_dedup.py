@@ -12,9 +12,11 @@ the same seed form a block:
 
 1. Seeds that occur once drop out with all their windows.
 2. Blocks that are equal as a whole are repeated as a whole.
-3. Only where blocks with equal seeds differ (at the edges of a repeated
-   passage), one block of each kind has all its windows ranked by the pair of
-   ranks of their halves; a pair that occurs twice is a repeated string.
+3. Where blocks with equal seeds differ (at the edges of a repeated passage),
+   one block of each kind is split into short blocks, whose seed is all that
+   their windows have in common, and these go through the same two steps.
+4. What is still open is ranked window by window: by the rank of the short
+   block's seed and the few bytes that the window has around it.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from keelson.llm.common import read_table, written
 from keelson.llm.text_arrays import RangeHash, mix, pieces
 
 SEED_BYTES = 64
+# Windows of a short block.
+SHORT = 16
 
 
 def _least_position(ranks: np.ndarray, width: int) -> np.ndarray:
@@ -72,52 +76,80 @@ def _blocks(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 block = mix(hashes.of(low, high + length) + (at - low).astype(np.uint64))
                 begin = offsets[doc]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[row + doc]), pa.array(low - begin), pa.array(high - begin),
+                    pa.array(keys[row + doc]), *(pa.array((x - begin).astype(np.int32)) for x in (low, high, at)),
                     pa.array(seeds[at].view(np.int64)), pa.array(block.view(np.int64))],
-                    ["doc_key", "low", "high", "seed", "block"])
+                    ["doc_key", "low", "high", "at", "seed", "block"])
 
     return compute
 
 
-def _windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    half = length - length // 2
+def _short_blocks(length: int, short: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Split blocks into those of at most ``short`` windows, at places counted
+    from the old seed, so that equal windows meet again. The new seed starts
+    ``at`` the last of these windows and ends with the first; ``before`` and
+    ``after`` are the bytes of the block around it."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RangeHash()
         for batch in batches:
-            for i, spans in enumerate(batch.column(2)):
-                data = np.frombuffer(batch.column(1)[i].as_buffer(), np.uint8)
-                hashes.load(data)
-                start = np.concatenate([np.arange(s["low"], s["high"] + 1) for s in spans.as_py()])
-                rank = mix(hashes.of(start, start + half) * np.uint64(3) + hashes.of(start + length - half, start + length))
+            for key, text, spans in zip(*batch.columns):
+                raw = text.as_buffer().to_pybytes()
+                hashes.load(np.frombuffer(raw, np.uint8))
+                low, high, at = (spans.values.field(c).to_numpy() for c in ("low", "high", "at"))
+                least = (at - high) // short
+                n = (at - low) // short - least + 1
+                low, high, at = (np.repeat(x, n).astype(np.int64) for x in (low, high, at - short * least))
+                at -= short * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
+                low, high, end = np.maximum(low, at - short + 1), np.minimum(high, at), at - short + 1 + length
+                block = mix(hashes.of(low, high + length) + (at - low).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(start), batch.column(0)[i].as_py())), pa.array(start.astype(np.int32)),
-                    pa.array(rank.view(np.int64))], ["doc_key", "start", "rank"])
+                    pa.array(np.full(len(at), key.as_py())), *(pa.array(x.astype(np.int32)) for x in (low, high, at)),
+                    pa.array([raw[i:j] for i, j in zip(low.tolist(), at.tolist())], pa.binary()),
+                    pa.array([raw[i:j] for i, j in zip(end.tolist(), (high + length).tolist())], pa.binary()),
+                    pa.array(hashes.of(at, end).view(np.int64)), pa.array(block.view(np.int64))],
+                    ["doc_key", "low", "high", "at", "before", "after", "seed", "block"])
 
     return compute
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
-    """(doc_key, start, end) of byte ranges of (doc_key, text) whose every byte
-    lies in a string of ``length`` bytes that also starts elsewhere. Ranges may
-    overlap; together they hold all such bytes."""
-    blocks = docs.mapInArrow(_blocks(length), "doc_key long, low long, high long, seed long, block long")
+def _sifted(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Blocks that are repeated as a whole, and of those whose seed occurs in
+    different blocks one of each kind."""
     seeds = blocks.groupBy("seed").agg(F.count("*").alias("n"), F.min("block").alias("a"), F.max("block").alias("b"))
-    seeds = seeds.filter("n > 1").select("seed", (F.col("a") != F.col("b")).alias("mixed"))
+    # Written first, so that Spark can split the join where one seed has many rows.
+    seeds = written(seeds.filter("n > 1").select("seed", (F.col("a") != F.col("b")).alias("mixed")), "suffixes")
     repeated = written(blocks.join(seeds, "seed"), "suffixes")
     mixed = repeated.filter("mixed")
+    place = [c for c in blocks.columns if c not in ("seed", "block")]
     kinds = written(mixed.groupBy("seed", "block").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_key", "low", "high")).alias("one")), "suffixes")
+        F.count("*").alias("n"), F.min(F.struct(*place)).alias("one")), "suffixes")
     whole = repeated.filter("not mixed").select("doc_key", "low", "high").union(
         mixed.join(kinds.filter("n > 1").select("seed", "block"), ["seed", "block"]).select("doc_key", "low", "high"))
+    return whole, kinds.select("seed", "one.*")
 
-    wanted = kinds.select("one.*").groupBy("doc_key").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    ranked = written(docs.join(wanted, "doc_key").select("doc_key", F.col("text").cast("binary"), "spans").mapInArrow(
-        _windows(length), "doc_key long, start int, rank long"), "suffixes")
-    pairs = ranked.groupBy("rank").count().filter("count > 1").select("rank")
-    start = F.col("start").cast("bigint")
-    edges = ranked.join(pairs, "rank").select("doc_key", start.alias("low"), start.alias("high"))
-    return whole.union(edges).select("doc_key", F.col("low").alias("start"), (F.col("high") + length).alias("end"))
+
+def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+    """(doc_key, start, end) of byte ranges of (doc_key, text) whose every byte
+    lies in a string of ``length`` bytes that also starts elsewhere. Ranges may
+    overlap; together they hold all such bytes."""
+    place = "doc_key long, low int, high int, at int"
+    whole, left = _sifted(docs.mapInArrow(_blocks(length), f"{place}, seed long, block long"))
+
+    short = min(SHORT, length)
+    wanted = left.groupBy("doc_key").agg(F.collect_list(F.struct("low", "high", "at")).alias("spans"))
+    parts = written(docs.join(wanted, "doc_key").select("doc_key", F.col("text").cast("binary"), "spans").mapInArrow(
+        _short_blocks(length, short), f"{place}, before binary, after binary, seed long, block long"), "suffixes")
+    short_whole, left = _sifted(parts)
+
+    ahead = F.col("at") - F.col("start")
+    windows = left.select("*", F.explode(F.sequence("low", "high")).alias("start")).select(
+        "doc_key", "start", F.xxhash64(
+            "seed", ahead, F.substring("before", F.length("before") - ahead + 1, ahead),
+            F.substring("after", F.lit(1), short - 1 - ahead)).alias("rank"))
+    pairs = written(windows.groupBy("rank").count().filter("count > 1").select("rank"), "suffixes")
+    edges = windows.join(pairs, "rank").select("doc_key", F.col("start").alias("low"), F.col("start").alias("high"))
+    return whole.union(short_whole).union(edges).select(
+        "doc_key", F.col("low").cast("bigint").alias("start"), (F.col("high") + length).cast("bigint").alias("end"))
 
 
 def _joined(spans: np.ndarray) -> np.ndarray:
