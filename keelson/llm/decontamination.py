@@ -3,7 +3,8 @@
 Word n-grams of the test items are the seeds. A document that holds a seed is
 aligned with its item around that place (Smith-Waterman over words), and the
 score says how much of the item it repeats. Seeds that are common in the
-corpus compared with the others of their item start no alignment.
+corpus compared with the others of their item start no alignment, unless a
+document holds many of them together.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # A seed is rare if it has at most so many times the count of its item's
 # lower-quartile seed.
 RARE = 4
+# A place with this share of its item's seeds is aligned, rare or not.
+MANY = 0.25
 ALIGNED_AT_ONCE = 64
 
 
@@ -136,10 +139,12 @@ def _search(docs: DataFrame, items: DataFrame, seed: int, least_score: float) ->
     found = written(docs.select("doc_id", "text").mapInArrow(
         _seeded(table), f"doc_id {id_type}, item long, seeds array<int>, words array<long>"), "decontamination")
     counts = found.select("item", F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("item", "seed").count()
-    usual = counts.groupBy("item").agg(F.percentile("count", F.lit(0.25)).alias("usual"))
+    usual = counts.groupBy("item").agg(
+        F.percentile("count", F.lit(0.25)).alias("usual"), F.count("*").alias("n_seeds"))
     rare = counts.join(usual, "item").filter(F.col("count") <= RARE * F.col("usual")).groupBy("item").agg(
-        F.collect_list("seed").alias("rare"))
-    scored = found.join(rare, "item").filter(F.arrays_overlap("seeds", "rare")).select(
+        F.collect_list("seed").alias("rare"), F.first("n_seeds").alias("n_seeds"))
+    many = F.size(F.array_distinct("seeds")) >= MANY * F.col("n_seeds")
+    scored = found.join(rare, "item").filter(F.arrays_overlap("seeds", "rare") | many).select(
         "doc_id", "item", "words").mapInArrow(_aligned(table), f"doc_id {id_type}, item long, score double")
     ids = spark.createDataFrame([(i, r["item_id"]) for i, r in enumerate(known)],
                                 f"item long, item_id {dict(items.dtypes)['item_id']}")
