@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.common import read_table, written
@@ -60,21 +60,32 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 def near_fingerprints(distinct: DataFrame, distance: int = 3, segments: int = 2) -> DataFrame:
     """Pairs (a, b), a < b, of distinct fingerprints that differ in at most
-    ``distance`` bits. Complete: no pair is missed or capped."""
+    ``distance`` bits. Complete: no pair is missed or capped.
+
+    Of two segments an odd number of bits apart exactly one has an odd number
+    of ones, so only that one looks up the odd flips. The join is never a
+    broadcast: a ball has many times the rows that Spark estimates for it.
+    """
     width = -(-BITS // segments)
-    ball = [0] + [sum(1 << b for b in bits) for r in range(1, distance // segments + 1)
-                  for bits in combinations(range(width), r)]
+
+    def flips(sizes: range) -> Column:
+        return F.array(*[F.lit(sum(1 << b for b in bits)).cast("bigint")
+                         for r in sizes for bits in combinations(range(width), r)])
+
+    most = distance // segments
+    even, every = flips(range(0, most + 1, 2)), flips(range(most + 1))
     segment = F.explode(F.array(*[F.struct(
         F.lit(k).alias("segment"),
         F.shiftrightunsigned("fingerprint", k * width).bitwiseAND((1 << width) - 1).alias("value"))
         for k in range(segments)]))
     table = distinct.select(F.col("fingerprint").alias("b"), segment.alias("s")).select("b", "s.*")
+    ball = F.when(F.bit_count("s.value") % 2 == 1, every).otherwise(even)
     probes = distinct.select(F.col("fingerprint").alias("a"), segment.alias("s")).select(
-        "a", "s.segment", F.explode(F.transform(
-            F.array(*[F.lit(x).cast("bigint") for x in ball]), lambda x: x.bitwiseXOR(F.col("s.value")))).alias("value"))
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return probes.join(table, (probes["segment"] == table["segment"]) & (probes["value"] == table["value"])
-                       & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+        "a", "s.segment", F.explode(F.transform(ball, lambda x: x.bitwiseXOR(F.col("s.value")))).alias("value"))
+    near = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
+    return probes.hint("merge").join(
+        table, (probes["segment"] == table["segment"]) & (probes["value"] == table["value"]) & near).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_copy_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
