@@ -108,10 +108,15 @@ def customers_by_interactions(transcripts: DataFrame, contact: DataFrame,
                      F.col("sentiment")))
 
 
-def customer_sentiment_summary(transcripts: DataFrame) -> DataFrame:
+def customer_sentiment_counts(transcripts: DataFrame) -> DataFrame:
     """Interaction count per customer and stored sentiment (NULL kept)."""
     return (transcripts.filter(F.col("customer_id").isNotNull())
-            .groupBy("customer_id", "sentiment").agg(F.count(F.lit(1)).alias("count"))
+            .groupBy("customer_id", "sentiment").agg(F.count(F.lit(1)).alias("count")))
+
+
+def customer_sentiment_summary(transcripts: DataFrame) -> DataFrame:
+    """:func:`customer_sentiment_counts`, each customer's most frequent first."""
+    return (customer_sentiment_counts(transcripts)
             .orderBy(F.col("customer_id"), F.col("count").desc(),
                      F.col("sentiment").asc_nulls_first()))
 
@@ -182,7 +187,8 @@ def _with_names(top: DataFrame, contact: DataFrame, n: int) -> DataFrame:
 
 def _newest_with_names(rows: DataFrame, contact: DataFrame, n: int,
                        columns: list[str]) -> DataFrame:
-    top = top_n(rows, n, newest_first(), rank_col="_rank")
+    # Both joins below read these n rows; kept once, they cost one scan.
+    top = top_n(rows, n, newest_first(), rank_col="_rank").checkpoint(eager=True)
     return _with_names(top, contact, n).orderBy("_rank").select(*columns)
 
 

@@ -304,3 +304,23 @@ def test_read_blobs_against_duckdb(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(rows_of(jobs.read_document_blobs(spark, data_dir)),
                      duck_rows(duck_for(data_dir), jobs.DOCUMENT_FILES_SQL))
+
+
+def test_exact_search_keeps_one_top_k_per_task(spark):
+    def vector(i):
+        return [float(i), 0.0]
+
+    # Every chunk twice, in different batches of one task.
+    rows = [("corpus", f"d{i:03}", 0, f"t{i}", vector(i)) for i in range(60)] * 2
+    index = spark.createDataFrame(
+        rows, "source string, doc_id string, chunk_no int, text string, embedding array<float>").coalesce(1)
+    questions = spark.createDataFrame([("a", vector(0)), ("b", vector(30))], "query_id string, embedding array<float>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = ret._scan_block(index, ["a", "b"], np.array([vector(0), vector(30)]), 5)
+        assert found.count() == 10
+        got = sorted((r.query_id, r["rank"], r.doc_id) for r in ret.knn_search(spark, questions, index, 5).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    near = {"a": [0, 1, 2, 3, 4], "b": [30, 29, 31, 28, 32]}
+    assert got == [(q, i + 1, f"d{d:03}") for q in near for i, d in enumerate(near[q])]
