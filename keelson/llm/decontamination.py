@@ -2,9 +2,9 @@
 
 Word n-grams of the test items are the seeds. A document that holds a seed is
 aligned with its item around that place (Smith-Waterman over words), and the
-score says how much of the item it repeats. Seeds that are common in the
-corpus compared with the others of their item start no alignment, unless a
-document holds many of them together.
+score says how much of the item it repeats. Every seeded place is aligned,
+however common its seeds are; equal places in neighbouring documents share one
+alignment.
 """
 
 from __future__ import annotations
@@ -17,19 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import read_table, written
+from keelson.llm.common import read_table
 from keelson.llm.text_arrays import RangeHash, normal_letters, pieces, word_bounds
 
 # Characters of test items searched for in one pass over the documents; a
 # larger benchmark takes more passes, so what is broadcast stays bounded.
 ITEM_CHARS = 8_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
-# A seed is rare if it has at most so many times the count of its item's
-# lower-quartile seed.
-RARE = 4
-# A place with this share of its item's seeds is aligned, rare or not.
-MANY = 0.25
-ALIGNED_AT_ONCE = 64
+# Words of text aligned at a time; a longer place is aligned alone.
+ALIGNED_AT_ONCE = 1 << 14
 
 
 def _words(hashes: RangeHash, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,51 +46,15 @@ class Items:
             words, _ = _words(hashes, data, np.array([0, len(data)]))
             self.words.append(words)
             values = grams.load(words).every(seed)
-            table.append(np.stack([values, np.full(len(values), i, np.uint64),
-                                   np.arange(len(values), dtype=np.uint64)], axis=1))
-        table = np.concatenate([np.empty((0, 3), np.uint64), *table])
+            table.append(np.stack([values, np.full(len(values), i, np.uint64)], axis=1))
+        table = np.concatenate([np.empty((0, 2), np.uint64), *table])
         table = table[np.argsort(table[:, 0], kind="stable")]
-        self.grams, self.item, self.place = table[:, 0].copy(), table[:, 1].astype(np.int64), table[:, 2].astype(np.int32)
+        self.grams, self.item = table[:, 0].copy(), table[:, 1].astype(np.int64)
+        self.length = np.array([len(w) for w in self.words], np.int64)
         self.maybe = np.zeros(1 << 16, bool)
         self.maybe[self.grams & np.uint64(0xFFFF)] = True
 
 
-def _seeded(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Places where a document shares seeds with an item: the seeds, and the
-    document's words around them."""
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, grams = RangeHash(), RangeHash()
-        for batch in batches:
-            for row, data, offsets in pieces(batch.column(1)):
-                words, first = _words(hashes, data, offsets)
-                values = grams.load(words).every(items.seed)
-                at = np.flatnonzero(items.maybe[values & np.uint64(0xFFFF)])
-                low, high = (np.searchsorted(items.grams, values[at], side) for side in ("left", "right"))
-                n = high - low
-                at, entry = np.repeat(at, n), np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                doc = np.searchsorted(first, at, "right") - 1
-                inside = at + items.seed <= first[doc + 1]
-                at, entry, doc = at[inside], entry[inside], doc[inside]
-                order = np.lexsort((at, items.item[entry], doc))
-                at, doc, item, place = at[order], doc[order], items.item[entry[order]], items.place[entry[order]]
-                if not len(at):
-                    continue
-                length = np.array([len(w) for w in items.words])[item]
-                new = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (item[1:] != item[:-1])
-                                                     | (at[1:] - at[:-1] > 2 * length[1:]))))
-                last = np.append(new[1:], len(at))
-                start = np.maximum(first[doc[new]], at[new] - length[new])
-                end = np.minimum(first[doc[new] + 1], at[last - 1] + items.seed + length[new])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(row + doc[new])), pa.array(item[new]),
-                    pa.array([place[a:b] for a, b in zip(new, last)], pa.list_(pa.int32())),
-                    pa.array([words[a:b].view(np.int64) for a, b in zip(start, end)], pa.list_(pa.int64()))],
-                    ["doc_id", "item", "seeds", "words"])
-
-    return compute
-
-
 def align(item: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
     """Best local alignment of ``item`` with each text, as a share of the score
     of a full copy."""
@@ -115,19 +75,55 @@ def align(item: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
     return best / (MATCH * len(item))
 
 
-def _aligned(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _align_places(items: Items, item: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
+    """Score of every text against its item; equal pairs are aligned once."""
+    pairs: dict[tuple[int, bytes], int] = {}
+    which = np.array([pairs.setdefault((i, t.tobytes()), len(pairs)) for i, t in zip(item.tolist(), texts)])
+    by_item: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for (i, text), k in pairs.items():
+        by_item.setdefault(i, []).append((k, np.frombuffer(text, np.uint64)))
+    scores = np.zeros(len(pairs))
+    for i, group in by_item.items():
+        group.sort(key=lambda x: -len(x[1]))
+        while group:
+            n = max(1, ALIGNED_AT_ONCE // len(group[0][1]))
+            part, group = group[:n], group[n:]
+            scores[[k for k, _ in part]] = align(items.words[i], [t for _, t in part])
+    return scores[which]
+
+
+def _scored(items: Items, least_score: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Aligns every place where a document shares seeds with an item, with the
+    words around it, and returns those of ``least_score`` or more."""
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, grams = RangeHash(), RangeHash()
         for batch in batches:
-            item, scores = batch.column(1).to_numpy(), np.zeros(batch.num_rows)
-            texts = [w.values.to_numpy().view(np.uint64) for w in batch.column(2)]
-            order = np.lexsort(([len(t) for t in texts], item))
-            for i in np.unique(item):
-                rows = order[item[order] == i]
-                for k in range(0, len(rows), ALIGNED_AT_ONCE):
-                    part = rows[k:k + ALIGNED_AT_ONCE]
-                    scores[part] = align(items.words[i], [texts[r] for r in part])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores)],
-                                             ["doc_id", "item", "score"])
+            for row, data, offsets in pieces(batch.column(1)):
+                words, first = _words(hashes, data, offsets)
+                values = grams.load(words).every(items.seed)
+                at = np.flatnonzero(items.maybe[values & np.uint64(0xFFFF)])
+                low, high = (np.searchsorted(items.grams, values[at], side) for side in ("left", "right"))
+                n = high - low
+                at, entry = np.repeat(at, n), np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                doc = np.searchsorted(first, at, "right") - 1
+                inside = at + items.seed <= first[doc + 1]
+                at, entry, doc = at[inside], entry[inside], doc[inside]
+                order = np.lexsort((at, items.item[entry], doc))
+                at, doc, item = at[order], doc[order], items.item[entry[order]]
+                if not len(at):
+                    continue
+                length = items.length[item]
+                new = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (item[1:] != item[:-1])
+                                                     | (at[1:] - at[:-1] > 2 * length[1:]))))
+                last = np.append(new[1:], len(at))
+                start = np.maximum(first[doc[new]], at[new] - length[new])
+                end = np.minimum(first[doc[new] + 1], at[last - 1] + items.seed + length[new])
+                scores = _align_places(items, item[new], [words[a:b] for a, b in zip(start, end)])
+                high = np.flatnonzero(scores >= least_score)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row + doc[new[high]])), pa.array(item[new[high]]),
+                     pa.array(scores[high])], ["doc_id", "item", "score"])
 
     return compute
 
@@ -136,19 +132,11 @@ def _search(docs: DataFrame, items: DataFrame, seed: int, least_score: float) ->
     spark, id_type = docs.sparkSession, dict(docs.dtypes)["doc_id"]
     known = items.collect()
     table = Items([r["text"] or "" for r in known], seed)
-    found = written(docs.select("doc_id", "text").mapInArrow(
-        _seeded(table), f"doc_id {id_type}, item long, seeds array<int>, words array<long>"), "decontamination")
-    counts = found.select("item", F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("item", "seed").count()
-    usual = counts.groupBy("item").agg(
-        F.percentile("count", F.lit(0.25)).alias("usual"), F.count("*").alias("n_seeds"))
-    rare = counts.join(usual, "item").filter(F.col("count") <= RARE * F.col("usual")).groupBy("item").agg(
-        F.collect_list("seed").alias("rare"), F.first("n_seeds").alias("n_seeds"))
-    many = F.size(F.array_distinct("seeds")) >= MANY * F.col("n_seeds")
-    scored = found.join(rare, "item").filter(F.arrays_overlap("seeds", "rare") | many).select(
-        "doc_id", "item", "words").mapInArrow(_aligned(table), f"doc_id {id_type}, item long, score double")
+    scored = docs.select("doc_id", "text").mapInArrow(
+        _scored(table, least_score), f"doc_id {id_type}, item long, score double")
     ids = spark.createDataFrame([(i, r["item_id"]) for i, r in enumerate(known)],
                                 f"item long, item_id {dict(items.dtypes)['item_id']}")
-    return scored.filter(F.col("score") >= least_score).join(ids, "item").groupBy("doc_id", "item_id").agg(
+    return scored.join(ids, "item").groupBy("doc_id", "item_id").agg(
         F.max("score").alias("score"))
 
 
