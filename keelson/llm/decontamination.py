@@ -1,7 +1,8 @@
 """Find documents that hold benchmark passages, edited ones too.
 
-Word n-grams of the test items are the seeds. A document that holds a seed is
-aligned with its item around that place (Smith-Waterman over words), and the
+Three unchanged words in a row are a seed, and so are two pairs of words with at
+most one word between them, since a copy with every third word replaced has
+nothing longer. A document that holds a seed of a test item is aligned with its item around that place (Smith-Waterman over words), and the
 score says how much of the item it repeats. Every seeded place is aligned,
 however common its seeds are; equal places in neighbouring documents share one
 alignment.
@@ -18,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.common import read_table
-from keelson.llm.text_arrays import RangeHash, normal_letters, pieces, word_bounds
+from keelson.llm.text_arrays import RangeHash, mix, normal_letters, pieces, word_bounds
 
 # Characters of test items searched for in one pass over the documents; a
 # larger benchmark takes more passes, so what is broadcast stays bounded.
 ITEM_CHARS = 8_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
+# Words of the longest seed.
+SEED_WORDS = 5
 # Words of text aligned at a time; a longer place is aligned alone.
 ALIGNED_AT_ONCE = 1 << 14
 
@@ -35,17 +38,32 @@ def _words(hashes: RangeHash, data: np.ndarray, offsets: np.ndarray) -> tuple[np
     return hashes.load(data).of(starts, ends), first
 
 
+def _seeds(grams: RangeHash, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first word, end) of all seeds. Two pairs have the same hash with
+    and without a word between them, so a word can also be added or left out."""
+    grams.load(words)
+    triples, pairs = grams.every(3), grams.every(2)
+    values, lengths = [triples], [np.full(len(triples), 3)]
+    for length in (SEED_WORDS - 1, SEED_WORDS):
+        n = max(0, len(words) - length + 1)
+        values.append(mix(pairs[:n] * np.uint64(3) + pairs[length - 2:length - 2 + n]))
+        lengths.append(np.full(n, length))
+    at = np.concatenate([np.arange(len(v)) for v in values])
+    return np.concatenate(values), at, at + np.concatenate(lengths)
+
+
 class Items:
-    """Test items as word hashes, with a sorted table of their n-grams."""
+    """Test items as word hashes, with a sorted table of the seeds of those
+    that have ``least_words`` words."""
 
-    def __init__(self, texts: list[str], seed: int):
+    def __init__(self, texts: list[str], least_words: int):
         hashes, grams = RangeHash(), RangeHash()
-        self.seed, self.words, table = seed, [], []
+        self.words, table = [], []
         for i, text in enumerate(texts):
             data = np.frombuffer(text.encode(), np.uint8)
             words, _ = _words(hashes, data, np.array([0, len(data)]))
             self.words.append(words)
-            values = grams.load(words).every(seed)
+            values = np.unique(_seeds(grams, words)[0]) if len(words) >= least_words else np.empty(0, np.uint64)
             table.append(np.stack([values, np.full(len(values), i, np.uint64)], axis=1))
         table = np.concatenate([np.empty((0, 2), np.uint64), *table])
         table = table[np.argsort(table[:, 0], kind="stable")]
@@ -101,13 +119,14 @@ def _scored(items: Items, least_score: float) -> Callable[[Iterator[pa.RecordBat
         for batch in batches:
             for row, data, offsets in pieces(batch.column(1)):
                 words, first = _words(hashes, data, offsets)
-                values = grams.load(words).every(items.seed)
-                at = np.flatnonzero(items.maybe[values & np.uint64(0xFFFF)])
-                low, high = (np.searchsorted(items.grams, values[at], side) for side in ("left", "right"))
+                values, begin, stop = _seeds(grams, words)
+                hit = np.flatnonzero(items.maybe[values & np.uint64(0xFFFF)])
+                low, high = (np.searchsorted(items.grams, values[hit], side) for side in ("left", "right"))
                 n = high - low
-                at, entry = np.repeat(at, n), np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                hit, entry = np.repeat(hit, n), np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                at = begin[hit]
                 doc = np.searchsorted(first, at, "right") - 1
-                inside = at + items.seed <= first[doc + 1]
+                inside = stop[hit] <= first[doc + 1]
                 at, entry, doc = at[inside], entry[inside], doc[inside]
                 order = np.lexsort((at, items.item[entry], doc))
                 at, doc, item = at[order], doc[order], items.item[entry[order]]
@@ -118,7 +137,7 @@ def _scored(items: Items, least_score: float) -> Callable[[Iterator[pa.RecordBat
                                                      | (at[1:] - at[:-1] > 2 * length[1:]))))
                 last = np.append(new[1:], len(at))
                 start = np.maximum(first[doc[new]], at[new] - length[new])
-                end = np.minimum(first[doc[new] + 1], at[last - 1] + items.seed + length[new])
+                end = np.minimum(first[doc[new] + 1], at[last - 1] + SEED_WORDS + length[new])
                 scores = _align_places(items, item[new], [words[a:b] for a, b in zip(start, end)])
                 high = np.flatnonzero(scores >= least_score)
                 yield pa.RecordBatch.from_arrays(
@@ -128,10 +147,10 @@ def _scored(items: Items, least_score: float) -> Callable[[Iterator[pa.RecordBat
     return compute
 
 
-def _search(docs: DataFrame, items: DataFrame, seed: int, least_score: float) -> DataFrame:
+def _search(docs: DataFrame, items: DataFrame, least_words: int, least_score: float) -> DataFrame:
     spark, id_type = docs.sparkSession, dict(docs.dtypes)["doc_id"]
     known = items.collect()
-    table = Items([r["text"] or "" for r in known], seed)
+    table = Items([r["text"] or "" for r in known], least_words)
     scored = docs.select("doc_id", "text").mapInArrow(
         _scored(table, least_score), f"doc_id {id_type}, item long, score double")
     ids = spark.createDataFrame([(i, r["item_id"]) for i, r in enumerate(known)],
@@ -140,14 +159,14 @@ def _search(docs: DataFrame, items: DataFrame, seed: int, least_score: float) ->
         F.max("score").alias("score"))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, seed: int = 5,
+def find_contamination(docs: DataFrame, benchmark: DataFrame, least_words: int = 5,
                        least_score: float = 0.5) -> DataFrame:
     """(doc_id, item_id, score) of every document of (doc_id, text) that repeats
     a test item of (item_id, text) with at least ``least_score`` of the score of
     a full copy. A copy with a fifth of its words replaced scores about 0.7.
 
     Case and punctuation are ignored. Missing and empty texts match nothing,
-    and items shorter than ``seed`` words are not searched for, since those
+    and items shorter than ``least_words`` words are not searched for, since those
     occur by chance. Rows that repeat an id give one result. Other columns are
     ignored; without documents or items there are no rows.
     """
@@ -156,7 +175,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seed: int = 5,
     passes = max(1, -(-chars // ITEM_CHARS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     return reduce(DataFrame.union, [
-        _search(docs, items.filter(part == i) if passes > 1 else items, seed, least_score) for i in range(passes)])
+        _search(docs, items.filter(part == i) if passes > 1 else items, least_words, least_score) for i in range(passes)])
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
