@@ -1,11 +1,10 @@
 """Find credentials in documents, by pattern and by entropy.
 
 Three patterns catch assignments of a secret, access keys and long hexadecimal
-strings. Any other run of key characters that holds a digit is judged by the
-Shannon entropy of its most random window: the window slides over the string
+strings. Any other long run of key characters is judged by the Shannon entropy of its most random window: the window slides over the string
 while the counts of its characters are kept up to date, and the highest value
 is compared with the limit of the string's character class. Strings that look
-random but are harmless (the allow-list) are passed over.
+random but are harmless (the allow-list, and paths made of words) are passed over.
 """
 
 from __future__ import annotations
@@ -23,17 +22,21 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
-# Whole runs of key characters, at least one window long, that hold a digit.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])"
-             r"[A-Za-z0-9+/_=-]{20,}+")
+# Whole runs of key characters, at least one window long.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 # Bits per character above which a window counts as random, by character class.
 # A random window of 20 has about 3.4 bits over 16 symbols and 4.1 over 64.
-HEX_LIMIT, TEXT_LIMIT = 3.1, 3.7
-# Harmless: numbers and dates, UUIDs, addresses and paths, placeholders.
+# Names made of several words, such as those of functions, reach 3.9.
+HEX_LIMIT, TEXT_LIMIT, NAME_LIMIT = 3.1, 3.7, 4.0
+# Words, abbreviations and numbers in names and paths have this many characters
+# on average or more; in random strings such pieces have about two.
+PIECE = r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
+PIECE_LENGTH = 3
+PATH = r"^/|/.*/.*/"
+# Harmless: numbers and dates, UUIDs, placeholders.
 ALLOWED = (r"^[0-9+/_=-]+$"
            r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           r"|^/|/.*/.*/"
            r"|(?i)example|placeholder|xxxx|0123456789|abcdefgh")
 
 SPAN = "struct<start: int, kind: int, end: int>"
@@ -94,13 +97,30 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
     return let(codes, slide)
 
 
+def _made_of_words(string: Column) -> Column:
+    n = F.regexp_count(string, F.lit(PIECE))
+    return (n > 1) & (F.length(F.regexp_replace(string, "[^A-Za-z0-9]", "")) >= PIECE_LENGTH * n)
+
+
+def _random(string: Column) -> Column:
+    limit = F.when(string.rlike("^[0-9a-fA-F]+$"), HEX_LIMIT).when(
+        ~string.rlike("[0-9]") & _made_of_words(string), NAME_LIMIT).otherwise(TEXT_LIMIT)
+    return window_entropy(string) >= limit
+
+
+def _harmless_path(string: Column) -> Column:
+    """Whether a string is a path of words, none of its parts being random.
+    Random strings can hold slashes too."""
+    return string.rlike(PATH) & _made_of_words(string) & ~F.exists(
+        F.split(string, "/"), lambda part: (F.length(part) >= WINDOW) & ~_made_of_words(part) & _random(part))
+
+
 def _random_strings(text: Column, known: Column) -> Column:
     """Candidates of high entropy outside the spans already known."""
-    limit = lambda c: F.when(c.rlike("^[0-9a-fA-F]+$"), HEX_LIMIT).otherwise(TEXT_LIMIT)
     return let(_found(text, CANDIDATE, KINDS.index("entropy")), lambda spans: F.filter(spans, lambda s: (
         ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
         & let(F.substring(text, s["start"] + 1, s["end"] - s["start"]),
-              lambda c: ~c.rlike(ALLOWED) & (window_entropy(c) >= limit(c))))))
+              lambda c: ~c.rlike(ALLOWED) & _random(c) & ~_harmless_path(c)))))
 
 
 def secret_spans(text: Column) -> Column:
