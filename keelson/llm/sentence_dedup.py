@@ -3,7 +3,8 @@
 Every run of consecutive sentences is hashed; a run that occurs more than once
 keeps its first occurrence (smallest document id, then position), and every
 sentence that another occurrence covers is removed. Single repeated sentences
-stay, as common phrases and licence lines do no harm.
+and short passages stay, as common phrases and licence lines do no harm. The
+length that counts is that of the whole passage, so lists and verse are found.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def sentence_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class _Sentences:
-    """Sentences with a letter or digit: their document, range and words."""
+    """Sentences with a letter or digit: their document and range."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         bounds = sentence_bounds(data, offsets)
@@ -41,26 +42,22 @@ class _Sentences:
         self.letters = LOWER[data[solid]]
         place = counted(solid)[bounds]
         full = np.flatnonzero(place[1:] > place[:-1])
-        spaced = counted(SPACE[data[1:]] & ~SPACE[data[:-1]])
         self.start = bounds[full]
         self.low, self.high = place[full], place[full + 1]
         self.doc = np.searchsorted(offsets, self.start, "right") - 1
         # What stands between two sentences belongs to the first.
         self.end = np.minimum(np.append(self.start[1:], len(data))[:len(full)], offsets[self.doc + 1])
-        self.words = spaced[np.minimum(self.end, len(spaced) - 1)] - spaced[np.minimum(self.start, len(spaced) - 1)]
         self.first = np.searchsorted(self.doc, np.arange(len(offsets)))
 
 
-def _runs(run: int, least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _runs(run: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RangeHash()
         for batch in batches:
             for row, data, offsets in pieces(batch.column(2)):
                 s = _Sentences(data, offsets)
                 begin = np.arange(max(0, len(s.doc) - run + 1))
-                words = counted(s.words.astype(np.int64)) if len(s.words) else np.zeros(1, np.int64)
-                begin = begin[(s.doc[begin] == s.doc[begin + run - 1])
-                              & (words[begin + run] - words[begin] >= least_words)]
+                begin = begin[s.doc[begin] == s.doc[begin + run - 1]]
                 values = hashes.load(s.letters).of(s.low[begin], s.high[begin + run - 1])
                 rows = pa.array(row + s.doc[begin])
                 yield pa.RecordBatch.from_arrays(
@@ -71,7 +68,7 @@ def _runs(run: int, least_words: int) -> Callable[[Iterator[pa.RecordBatch]], It
     return compute
 
 
-def _without(run: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _without(run: int, least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -87,6 +84,10 @@ def _without(run: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                     at = repeated.values.to_numpy()
                     for k in range(run):
                         gone[at + k] = True
+                    words = counted(~SPACE[data] & np.concatenate(([True], SPACE[data[:-1]])))
+                    edges = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])).astype(np.int8)))
+                    for a, b in edges.reshape(-1, 2).tolist():
+                        gone[a:b] = words[s.end[b - 1]] - words[s.start[a]] >= least_words
                 kept, last = [], 0
                 for start, end in zip(s.start[gone].tolist(), s.end[gone].tolist()):
                     kept.append(raw[last:start])
@@ -102,7 +103,8 @@ def _without(run: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 def remove_repeated_sentences(docs: DataFrame, run: int = 2, least_words: int = 8) -> DataFrame:
     """Documents of (doc_id, text) without sentences that repeat in runs of
-    ``run`` sentences with ``least_words`` words or more.
+    ``run`` sentences, where adjoining runs have ``least_words`` words or more
+    together.
 
     Returns doc_id, n_sentences, n_removed and the remaining text, one row per
     input row; a missing text stays missing. Case, spaces and punctuation are
@@ -111,13 +113,13 @@ def remove_repeated_sentences(docs: DataFrame, run: int = 2, least_words: int =
     """
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
     id_type = dict(docs.dtypes)["doc_id"]
-    runs = rows.mapInArrow(_runs(run, least_words), f"doc_id {id_type}, doc_key long, position int, run long")
+    runs = rows.mapInArrow(_runs(run), f"doc_id {id_type}, doc_key long, position int, run long")
     place = F.struct("doc_id", "doc_key", "position")
     repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
     later = runs.join(repeated.select("run", "first"), "run").filter(place != F.col("first"))
     lists = later.groupBy("doc_key").agg(F.collect_set("position").alias("repeated"))
     return rows.join(lists, "doc_key", "left").select("doc_id", F.col("text").cast("binary"), "repeated").mapInArrow(
-        _without(run), f"doc_id {id_type}, n_sentences long, n_removed long, text string")
+        _without(run, least_words), f"doc_id {id_type}, n_sentences long, n_removed long, text string")
 
 
 def documents_without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
