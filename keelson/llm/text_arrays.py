@@ -99,3 +99,48 @@ class RangeHash:
         """Hashes of all ranges of one length."""
         n = len(self.sums) - length
         return mix((self.sums[length:] - self.sums[:n]) * self.inverse[:n]) if n > 0 else np.empty(0, np.uint64)
+
+
+class PrimeHash:
+    """Hashes of any ranges of a sequence of numbers, from two polynomials
+    modulo a prime. Sequences with a regular pattern don't collide, as they can
+    in ``RangeHash``."""
+
+    PRIME = np.uint64((1 << 31) - 1)
+    BASES = (1_283_940_637, 879_190_747)
+
+    @classmethod
+    def reduced(cls, x: np.ndarray) -> np.ndarray:
+        x = (x & cls.PRIME) + (x >> np.uint64(31))
+        x = (x & cls.PRIME) + (x >> np.uint64(31))
+        return np.where(x >= cls.PRIME, x - cls.PRIME, x)
+
+    @classmethod
+    def powers(cls, base: int, n: int) -> np.ndarray:
+        out = np.ones(1, np.uint64)
+        while len(out) < n:
+            out = np.concatenate((out, cls.reduced(out * np.uint64(pow(base, len(out), int(cls.PRIME))))))
+        return out[:n]
+
+    def load(self, values: np.ndarray) -> "PrimeHash":
+        """Take a sequence of 64-bit numbers."""
+        values, n = mix(values.astype(np.uint64) + np.uint64(1)), len(values)
+        self.parts = []
+        for base, part in zip(self.BASES, (values >> np.uint64(33), values & self.PRIME)):
+            sums = np.zeros(n + 1, np.uint64)
+            np.cumsum(self.reduced(self.reduced(part) * self.powers(base, n)), out=sums[1:])
+            self.parts.append((self.reduced(sums), self.powers(pow(base, -1, int(self.PRIME)), n + 1)))
+        return self
+
+    def _joined(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        high, low = (self.reduced(self.reduced(sums[ends] + self.PRIME - sums[starts]) * inverse[starts])
+                     for sums, inverse in self.parts)
+        return mix(high << np.uint64(31) | low)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self._joined(starts, ends)
+
+    def every(self, length: int) -> np.ndarray:
+        """Hashes of all ranges of one length."""
+        n = len(self.parts[0][0])
+        return self._joined(slice(0, n - length), slice(length, n))
