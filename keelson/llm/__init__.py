@@ -10,4 +10,7 @@
 - ``decontamination``: benchmark passages found by rare seeds and local alignment
 - ``secrets``: credentials by pattern and by entropy
 - ``mixing``: source mixtures by pivotal rounding
+- ``line_dedup``: lines that many documents share, as bitmaps of kept lines
+- ``whitening``: exact covariance of embeddings from bit planes, whitened components
+- ``periodic_runs``: phrases repeated over and over
 """
