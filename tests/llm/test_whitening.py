@@ -55,7 +55,8 @@ def test_odd_vectors(spark):
 
 def test_huge_entries(spark):
     table = spark.createDataFrame([(1, [3e38, 0.0]), (2, [-3e38, 1.0]), (3, [5.0, 9.0])], "vec_id int, embedding array<float>")
-    assert whiten(table).count() == 6
+    # Beside such entries the second direction has no variance that a double can tell.
+    assert [r["component"] for r in whiten(table).collect()] == [1, 1, 1]
 
 
 @pytest.mark.parametrize("vectors", [[], [(1, None)], [(1, [1.0, 2.0]), (2, [1.0, 2.0])]])
