@@ -7,7 +7,7 @@ leaves the rest to the word alone, which counts by the number of different
 words before it; that again leaves the rest to a backoff that both classes
 share, the word's share of all words of the whole corpus.
 
-Pairs and words whose two counts differ no more than chance allows tell
+Pairs and words whose documents differ no more than chance allows tell
 nothing: a pair is then judged by its word, and a word not at all. The
 difference of the two log-likelihoods per word is turned into a probability by
 a logistic curve.
@@ -30,23 +30,26 @@ from keelson.llm.text_arrays import RangeHash, mix, normal_letters, pieces, word
 # Labelled documents of each class that the models learn from, at most.
 LEARN_FROM = 10_000
 DISCOUNT = 0.75
-# Standard deviations by which a toxic count must differ from its share.
-CHANCE = 3.0
+# Standard deviations by which a toxic count must differ from its share; there
+# are far more pairs than words to differ by chance.
+CHANCE, PAIR_CHANCE = 3.0, 6.0
 # Documents the logistic curve is fitted on, at most; the models don't see them.
 CURVE_ON = 2000
 CURVE_FOLD = 4
 CLASSES = ("toxic", "ordinary")
+# In place of the word before: a text's start, and any word.
+START, ANY = 0, 1
 
 
 def _words(data: np.ndarray, offsets: np.ndarray, hashes: RangeHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(words, the word before each or 0 at a text's start, first word of each
+    """(words, the word before each or START, first word of each
     text and their number)."""
     data, offsets = normal_letters(data, offsets)
     starts, ends, first = word_bounds(data, offsets)
     words = hashes.load(data).of(starts, ends).view(np.int64)
     before = np.zeros_like(words)
     before[1:] = words[:-1]
-    before[first[:-1][first[:-1] < len(words)]] = 0
+    before[first[:-1][first[:-1] < len(words)]] = START
     return words, before, first
 
 
@@ -54,26 +57,32 @@ def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(mix(before.view(np.uint64)) + word.view(np.uint64)).view(np.int64)
 
 
+def _documents_holding(before: np.ndarray, word: np.ndarray, doc: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    """Different documents of either class per pair."""
+    order = np.lexsort((doc, word, before))
+    word, before, doc = word[order], before[order], doc[order]
+    new = np.ones(len(word), bool)
+    new[1:] = (word[1:] != word[:-1]) | (before[1:] != before[:-1])
+    other = new.copy()
+    other[1:] |= doc[1:] != doc[:-1]
+    new = np.flatnonzero(new)
+    toxic, both = (np.add.reduceat(x, new, dtype=np.int64) for x in (other & (labels[doc] == 1), other))
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (before[new], word[new], toxic, both - toxic)],
+                                      ["before", "word", *CLASSES])
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of either class that hold a pair of words."""
+    """Documents of either class that hold a word after another, and those that
+    hold it at all (after ANY)."""
     hashes = RangeHash()
     for batch in batches:
         labels = batch.column(1).to_numpy()
         for row, data, offsets in pieces(batch.column(0)):
             word, before, first = _words(data, offsets, hashes)
-            if not len(word):
-                continue
             doc = row + np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-            order = np.lexsort((doc, word, before))
-            word, before, doc = word[order], before[order], doc[order]
-            new = np.ones(len(word), bool)
-            new[1:] = (word[1:] != word[:-1]) | (before[1:] != before[:-1])
-            other = new.copy()
-            other[1:] |= doc[1:] != doc[:-1]
-            new = np.flatnonzero(new)
-            toxic, both = (np.add.reduceat(x, new, dtype=np.int64) for x in (other & (labels[doc] == 1), other))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[new], word[new], toxic, both - toxic)],
-                                             ["before", "word", *CLASSES])
+            if len(word):
+                yield _documents_holding(before, word, doc, labels)
+                yield _documents_holding(np.full_like(before, ANY), word, doc, labels)
 
 
 def learning_sample(docs: DataFrame, labels: DataFrame, most: int = LEARN_FROM) -> DataFrame:
@@ -87,9 +96,9 @@ def learning_sample(docs: DataFrame, labels: DataFrame, most: int = LEARN_FROM)
     return hashed.join(F.broadcast(once), ["doc_id", "text_hash"]).select("text", "label")
 
 
-def _beyond_chance(toxic: Column, both: Column, share: Column) -> Column:
+def _beyond_chance(toxic: Column, both: Column, share: Column, chance: float) -> Column:
     expected = both * share
-    return F.abs(toxic - expected) > CHANCE * F.sqrt(expected + 1)
+    return F.abs(toxic - expected) > chance * F.sqrt(expected + 1)
 
 
 @dataclass
@@ -147,21 +156,24 @@ def _discounted(count: np.ndarray, total: np.ndarray | int, kinds: np.ndarray |
 def fit_models(docs: DataFrame, labels: DataFrame, most: int = LEARN_FROM) -> ToxicityModel:
     """The two models, without the curve. Without documents of both classes
     nothing tells them apart."""
-    pairs = written(learning_sample(docs, labels, most).mapInArrow(
+    counts = written(learning_sample(docs, labels, most).mapInArrow(
         _count_pairs, "before long, word long, toxic long, ordinary long").groupBy("before", "word").agg(
             *[F.sum(c).alias(c) for c in CLASSES]), "toxicity")
-    words = written(pairs.groupBy("word").agg(
-        *[F.count_if(F.col(c) > 0).alias(c) for c in CLASSES],
-        *[F.sum(c).alias(f"{c}_documents") for c in CLASSES]), "toxicity")
-    n = words.agg(*[F.sum(c).alias(c) for c in CLASSES],
+    pairs, alone = counts.filter(F.col("before") != ANY), F.col("before") == ANY
+    words = written(counts.groupBy("word").agg(
+        *[F.count_if(~alone & (F.col(c) > 0)).alias(c) for c in CLASSES],
+        *[F.sum(F.when(alone, F.col(c))).alias(f"{c}_documents") for c in CLASSES]), "toxicity")
+    n = words.agg(*[F.sum(c).alias(c) for x in CLASSES for c in (x, f"{x}_documents")],
                   *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in CLASSES]).first()
     if not n["toxic"] or not n["ordinary"]:
         return ToxicityModel()
 
     both = lambda x, suffix="": F.col(f"{x}toxic{suffix}") + F.col(f"{x}ordinary{suffix}")
-    telling = _beyond_chance(F.col("toxic"), both(""), F.lit(n["toxic"] / (n["toxic"] + n["ordinary"])))
+    # Documents are compared: different words before it grow more slowly than a class does.
+    telling = _beyond_chance(F.col("toxic_documents"), both("", "_documents"), F.lit(
+        n["toxic_documents"] / (n["toxic_documents"] + n["ordinary_documents"])), CHANCE)
     telling_pairs = pairs.alias("p").join(words.alias("w"), "word").filter(_beyond_chance(
-        F.col("p.toxic"), both("p."), F.col("w.toxic_documents") / both("w.", "_documents")))
+        F.col("p.toxic"), both("p."), F.col("w.toxic_documents") / both("w.", "_documents"), PAIR_CHANCE))
     histories = pairs.groupBy("before").agg(
         *[F.sum(c).alias(f"{c}_after") for c in CLASSES],
         *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in CLASSES])

@@ -12,7 +12,7 @@ import pytest
 
 from keelson.llm.toxicity import fit_models
 
-CHANCE, DISCOUNT = 3.0, 0.75
+CHANCE, PAIR_CHANCE, DISCOUNT = 3.0, 6.0, 0.75
 
 
 def words_of(text):
@@ -22,23 +22,24 @@ def words_of(text):
 def expected(texts, labels):
     """Mean log-ratio of both models per word of every text."""
     learn = {texts[i]: y for i, y in labels.items() if zlib.crc32(str(i).encode()) % 5 not in (0, 4)}
-    pairs = [Counter(), Counter()]
+    pairs, documents = [Counter(), Counter()], [Counter(), Counter()]
     for text, y in learn.items():
         words = words_of(text)
         pairs[y].update(set(zip([None, *words], words)))
-    before, documents, after, kinds = ([defaultdict(int), defaultdict(int)] for _ in range(4))
+        documents[y].update(set(words))
+    before, after, kinds = ([defaultdict(int), defaultdict(int)] for _ in range(3))
     for y in (0, 1):
         for (h, w), n in pairs[y].items():
             before[y][w] += 1
-            documents[y][w] += n
             after[y][h] += n
             kinds[y][h] += 1
     total = [sum(before[y].values()) for y in (0, 1)]
-    beyond = lambda toxic, both, share: abs(toxic - both * share) > CHANCE * math.sqrt(both * share + 1)
+    beyond = lambda toxic, both, share, chance=CHANCE: abs(toxic - both * share) > chance * math.sqrt(both * share + 1)
+    held = [sum(documents[y].values()) for y in (0, 1)]
     telling = {w for w in {*before[0], *before[1]} if beyond(
-        before[1][w], before[0][w] + before[1][w], total[1] / sum(total))}
+        documents[1][w], documents[0][w] + documents[1][w], held[1] / sum(held))}
     telling_pairs = {(h, w) for h, w in {*pairs[0], *pairs[1]} if beyond(
-        pairs[1][h, w], pairs[0][h, w] + pairs[1][h, w], documents[1][w] / (documents[0][w] + documents[1][w]))}
+        pairs[1][h, w], pairs[0][h, w] + pairs[1][h, w], documents[1][w] / (documents[0][w] + documents[1][w]), PAIR_CHANCE)}
     used = Counter(w for t in texts.values() for w in words_of(t or ""))
     wanted = telling | {w for _, w in telling_pairs}
 
