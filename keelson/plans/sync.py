@@ -10,6 +10,7 @@ written table read back, without the arrival bookkeeping columns.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from keelson.session import new_run_dir
 from keelson.sources.change_pages import (
     parsed_pages, records_from_parsed, rejected_pages, rejects_from_parsed)
 from keelson.sources.snapshots import SnapshotStore
-from keelson.sources.tables import Tables, read_table
+from keelson.sources.tables import KEYED_TABLES, Tables, read_table
 
 
 def _store(spark: SparkSession, job: str, store: SnapshotStore | None) -> SnapshotStore:
@@ -63,47 +64,83 @@ def _next_version(store: SnapshotStore, table: str) -> int:
     return 0 if latest is None else latest + 1
 
 
+# The feeds that fill each kept table; documents have metadata only.
+TABLE_FEEDS = {table: [feed] for feed, (table, _) in ing.FEED_TABLES.items()} | {
+    "transcripts": ing.INTERACTION_FEEDS}
+
+
+def _columns(table: str) -> list[str]:
+    """Columns of a kept table between id and last_modified."""
+    if table == "transcripts":
+        return ing.TRANSCRIPT_COLUMNS
+    return ing.FEED_TABLES[TABLE_FEEDS[table][0]][1]
+
+
+def current_table(spark: SparkSession, data_dir: str, table: str,
+                  store: SnapshotStore) -> DataFrame | None:
+    """A kept table as it is now: the store's newest snapshot, or the data
+    folder's table if the store has none. Documents start empty."""
+    stored = store.read(table)
+    if stored is None and table != "documents":
+        stored = read_table(spark, data_dir, table)
+    return stored
+
+
+def _cursors(store: SnapshotStore, records: DataFrame, tables: list[str], rebuild: bool) -> DataFrame:
+    """The cursor table after a run; a rebuild forgets the old cursors of its feeds."""
+    previous, batch = store.read("sync_metadata"), ing.cursors_from_records(records)
+    if previous is not None and rebuild:
+        names = [ing.cursor_name(feed) for table in tables for feed in TABLE_FEEDS[table]]
+        previous = previous.filter(~F.col("object_name").isin(names))
+    return ing.advance_cursors(previous, batch)
+
+
+def merge_pages(spark: SparkSession, data_dir: str, store: SnapshotStore, tables: list[str],
+                incremental: bool = False, rebuild: bool = False, model_factory=None) -> None:
+    """Merge the landed pages of several tables' feeds into new snapshots of
+    them. The tables, the rejected pages, the cursors and the landing
+    watermark are committed together, so readers see all of a run or nothing.
+
+    With ``incremental`` and a store that has run before, only pages landed
+    after that run's newest landed_at are read. With ``rebuild`` the tables
+    are made from the landed records alone: nothing stored before is kept.
+    """
+    feeds = [feed for table in tables for feed in TABLE_FEEDS[table]]
+    pages = _after_watermark(store, Tables(spark, data_dir).change_pages.filter(
+        F.col("feed").isin(feeds)), incremental)
+    # Pages are parsed once and kept (memory, spilling to disk) while all
+    # tables are written from the parse.
+    parsed = parsed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    records, written = records_from_parsed(parsed), []
+
+    def write(name: str, df: DataFrame) -> None:
+        version = _next_version(store, name)
+        store.write(name, df, version=version, commit=False, read_back=False)
+        written.append((name, version))
+
+    write("rejects", rejects_from_parsed(parsed))
+    for table in tables:
+        stored = None if rebuild else current_table(spark, data_dir, table, store)
+        write(table, ing.sync_transcripts_records(stored, records, model_factory) if table == "transcripts"
+              else ing.sync_feed_records(stored, records, TABLE_FEEDS[table][0]))
+    write("sync_metadata", _cursors(store, records, tables, rebuild))
+    written.append(_write_watermark(store, pages))
+    parsed.unpersist()
+    store.commit(written)
+
+
 def sync_feed_job(spark: SparkSession, data_dir: str, feed: str,
                   store: SnapshotStore | None = None, incremental: bool = False) -> DataFrame:
-    """Merge one feed into its stored table; write table, rejects and cursor
-    and commit them together.
+    """Merge one feed into its stored table and return the new table.
 
-    With ``incremental`` and a store that has run before, only pages landed
-    after that run's newest landed_at are read (a filter pushed into the
-    scan) and merged into the previous snapshot; since the merge does not
-    depend on arrival order, the result equals a full re-run as long as pages
+    Since the merge does not depend on arrival order, an ``incremental`` run
+    (see :func:`merge_pages`) gives what a full re-run gives as long as pages
     land with increasing landed_at.
     """
     store = _store(spark, f"sync-{feed}", store)
-    tables = Tables(spark, data_dir)
-    # Only this feed's pages are parsed, for both the rejects and the merge.
-    pages = _after_watermark(store, tables.change_pages.filter(F.col("feed") == feed),
-                             incremental)
     table, columns = ing.FEED_TABLES[feed]
-    version = _next_version(store, table)
-    cursor_version = _next_version(store, "sync_metadata")
-    # Pages are parsed once and kept (memory, spilling to disk) while the
-    # rejects, the merged table and the cursor are written from the parse.
-    parsed = parsed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
-    store.write("rejects", rejects_from_parsed(parsed), version=version, commit=False,
-                read_back=False)
-    # A store that already holds this table merges into its newest snapshot;
-    # a fresh one starts from the data folder's stored table.
-    stored = store.read(table)
-    if stored is None and table != "documents":
-        stored = read_table(spark, data_dir, table)
-    changes = ing.normalize(ing.counted(records_from_parsed(parsed), [feed]), feed)
-    store.write(table, ing.merge_newest(stored, changes, columns), version=version,
-                commit=False, read_back=False)
-    batch = changes.groupBy(F.lit(ing.cursor_name(feed)).alias("object_name")).agg(
-        F.max("last_modified").alias("last_sync_time"))
-    store.write("sync_metadata", ing.advance_cursors(store.read("sync_metadata"), batch),
-                version=cursor_version, commit=False, read_back=False)
-    mark = _write_watermark(store, pages)
-    parsed.unpersist()
-    store.commit([("rejects", version), (table, version), ("sync_metadata", cursor_version),
-                  mark])
-    return ing.public(store.read(table, version), columns)
+    merge_pages(spark, data_dir, store, [table], incremental)
+    return ing.public(store.read(table), columns)
 
 
 def sync_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,31 +179,10 @@ def sync_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_transcripts(spark: SparkSession, data_dir: str, model_factory=None,
                      store: SnapshotStore | None = None, incremental: bool = False) -> DataFrame:
     """Merge Task and Event records into transcripts, scoring only rows whose
-    winning version is new; write the table, rejects and both cursors and
-    commit them together. ``incremental`` works as in :func:`sync_feed_job`."""
+    winning version is new. ``incremental`` works as in :func:`merge_pages`."""
     store = _store(spark, "sync-transcripts", store)
-    tables = Tables(spark, data_dir)
-    pages = _after_watermark(
-        store, tables.change_pages.filter(F.col("feed").isin(ing.INTERACTION_FEEDS)), incremental)
-    version = _next_version(store, "transcripts")
-    cursor_version = _next_version(store, "sync_metadata")
-    parsed = parsed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
-    records = records_from_parsed(parsed)
-    store.write("rejects", rejects_from_parsed(parsed), version=version, commit=False,
-                read_back=False)
-    stored = store.read("transcripts")
-    store.write("transcripts",
-                ing.sync_transcripts_records(stored if stored is not None else tables.transcripts,
-                                             records, model_factory),
-                version=version, commit=False, read_back=False)
-    batch = ing.cursors_from_records(records)
-    store.write("sync_metadata", ing.advance_cursors(store.read("sync_metadata"), batch),
-                version=cursor_version, commit=False, read_back=False)
-    mark = _write_watermark(store, pages)
-    parsed.unpersist()
-    store.commit([("rejects", version), ("transcripts", version),
-                  ("sync_metadata", cursor_version), mark])
-    return ing.public(store.read("transcripts", version), ing.TRANSCRIPT_COLUMNS)
+    merge_pages(spark, data_dir, store, ["transcripts"], incremental, model_factory=model_factory)
+    return ing.public(store.read("transcripts"), ing.TRANSCRIPT_COLUMNS)
 
 
 def sync_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,23 +228,15 @@ def all_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.all_interactions(Tables(spark, data_dir).change_pages)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Rebuild one feed's table from its landed records alone (the stored
-    table is discarded) and reset the feed's cursor to the newest rebuilt
-    last_modified; other cursors are kept."""
-    store = _store(spark, f"refresh-{feed}", None)
-    pages = Tables(spark, data_dir).change_pages
+def full_refresh(spark: SparkSession, data_dir: str, feed: str,
+                 store: SnapshotStore | None = None) -> DataFrame:
+    """Replace one feed's table in the store by one rebuilt from its landed
+    records alone and reset the feed's cursor to the newest rebuilt
+    last_modified; other tables and cursors are kept."""
+    store = _store(spark, f"refresh-{feed}", store)
     table, columns = ing.FEED_TABLES[feed]
-    name = ing.cursor_name(feed)
-    rebuilt = store.write(table, ing.sync_feed(None, pages, feed))
-    cursor = rebuilt.agg(F.max("last_modified").alias("last_sync_time")).select(
-        F.lit(name).alias("object_name"), "last_sync_time")
-    previous = store.read("sync_metadata")
-    others = previous.filter(F.col("object_name") != name) if previous is not None else None
-    reset = cursor if others is None else others.unionByName(cursor)
-    store.write("sync_metadata", reset, version=_next_version(store, "sync_metadata"),
-                read_back=False)
-    return ing.public(rebuilt, columns)
+    merge_pages(spark, data_dir, store, [table], rebuild=True)
+    return ing.public(store.read(table), columns)
 
 
 def rebuild_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +245,42 @@ def rebuild_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh(spark, data_dir, "Order")
 
 
+# Columns that tell nothing about a change: the whole source record, and a label that a model gives.
+UNCOMPARED = {"raw", "sentiment"}
+
+
+def table_changes(name: str, before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """One row on how a table differs from an earlier version of itself:
+    table_name, rows_before, rows_after, and how many ids were removed, added
+    or changed in any of ``columns``."""
+    row = lambda df, side: df.select("id", F.struct(F.lit(1), *columns).alias(side))
+    both = row(before, "old").join(row(after, "new"), "id", "full")
+    old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
+    return both.agg(
+        F.lit(name).alias("table_name"), F.count_if(old).alias("rows_before"), F.count_if(new).alias("rows_after"),
+        F.count_if(~new).alias("removed"), F.count_if(~old).alias("added"),
+        F.count_if(old & new & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"))
+
+
+def rebuild_kept_tables(spark: SparkSession, data_dir: str, store: SnapshotStore | None = None,
+                        model_factory=None) -> DataFrame:
+    """Replace all eight kept tables by ones rebuilt from the landed records
+    and report per table what changed.
+
+    All tables and their feeds' cursors change in one commit. Use it when
+    stored rows can't be trusted any more: rows that were never landed go, a
+    table without landed records ends up empty. The report is kept in the
+    store as ``rebuild_report``.
+    """
+    store = _store(spark, "rebuild-tables", store)
+    before = {table: current_table(spark, data_dir, table, store) for table in KEYED_TABLES}
+    merge_pages(spark, data_dir, store, KEYED_TABLES, rebuild=True, model_factory=model_factory)
+    compared = {table: [c for c in [*_columns(table), "last_modified"] if c not in UNCOMPARED] for table in KEYED_TABLES}
+    reports = [table_changes(table, before[table], store.read(table), compared[table]) for table in KEYED_TABLES]
+    return store.write("rebuild_report", reduce(DataFrame.unionByName, reports),
+                       version=_next_version(store, "rebuild_report"))
+
+
 def sample_load_b2b(spark: SparkSession, data_dir: str, limit: int = 100,
                     full_refresh: bool = False) -> DataFrame:
     """Trial-load the ``limit`` business accounts with the smallest ids into
