@@ -161,20 +161,19 @@ def read_document_blobs(documents: DataFrame, blobs: DataFrame) -> DataFrame:
     '/' + s3_path; empty and missing files give no row.
 
     The suffix test is turned into an equi-join on the last two path
-    segments (``docs/<file>``), then checked exactly.
+    segments (``docs/<file>``), then checked exactly. Files are chosen by path
+    alone; their bytes are read for the chosen paths only and take part in one
+    join.
     """
     key = F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1)
-    files = (blobs.filter(F.col("length") > 0)
-             .select(key.alias("_key"), "path", "length", "content"))
-    joined = documents.join(files, documents.s3_path == files._key, "inner")
-    matched = joined.filter(F.col("path").endswith(F.concat(F.lit("/"), F.col("s3_path"))))
+    paths = blobs.filter(F.col("length") > 0).select(key.alias("_key"), "path")
+    matched = documents.join(paths, documents.s3_path == paths._key, "inner").filter(
+        F.col("path").endswith(F.concat(F.lit("/"), F.col("s3_path"))))
     # Should two stored files end with the same path, the one with the
     # smallest full path is used, so each document appears once.
-    one = (matched.groupBy("id")
-           .agg(F.min_by(F.struct("title", "file_extension", "s3_path", "length", "content"),
-                         F.col("path")).alias("_f")))
-    return one.select("id", "_f.title", "_f.file_extension", "_f.s3_path", "_f.length",
-                      "_f.content")
+    chosen = matched.groupBy("id", "title", "file_extension", "s3_path").agg(F.min("path").alias("path"))
+    return chosen.join(blobs.select("path", "length", "content"), "path").select(
+        "id", "title", "file_extension", "s3_path", "length", "content")
 
 
 def replace_session_chunks(corpus: DataFrame, new_chunks: DataFrame, session_id: str,

@@ -59,26 +59,52 @@ def score_sentiment(spark: SparkSession, data_dir: str, model_factory=None) -> D
     return score(Tables(spark, data_dir).transcripts, model_factory)
 
 
-def build_doc_corpus(spark: SparkSession, data_dir: str, model_factory=None) -> DataFrame:
+def build_doc_corpus(spark: SparkSession, data_dir: str, model_factory=None,
+                     store: SnapshotStore | None = None) -> DataFrame:
     """Fetch synced documents' files, extract, chunk at 500/100, embed and
-    write the corpus (replacing any previous one); files that fail or give
-    no text are written to a skipped report with the reason."""
-    store = SnapshotStore(spark, new_run_dir(spark, "doc-corpus"))
+    replace the store's corpus by the result.
+
+    Files that fail or give no text are reported as ``corpus_skipped`` with
+    the reason, committed together with the corpus. Searches that read the
+    store (``store.read("chunk_index")``) see the old corpus until then and
+    only the new one afterwards.
+    """
+    store = store or SnapshotStore(spark, new_run_dir(spark, "doc-corpus"))
+    latest = store.latest_version("chunk_index")
+    version = 0 if latest is None else latest + 1
     files = read_document_blobs(spark, data_dir).select(
         F.col("id").alias("doc_id"), F.col("s3_path").alias("path"), "content")
     extracted = docs.extract_text(files.select("path", "content")).persist()
     skipped = extracted.filter(F.col("text").isNull() | docs.is_blank(F.col("text"))).select(
         "doc_id", "path", "kind",
         F.coalesce("error", F.lit("no text")).alias("reason"))
-    store.write("corpus_skipped", skipped)
+    store.write("corpus_skipped", skipped, version, commit=False, read_back=False)
     chunks = docs.chunk_text(extracted.filter(F.col("text").isNotNull())
                              .select("doc_id", "text"), CORPUS_SIZE, CORPUS_OVERLAP)
     corpus = chunks.select(
         "doc_id", "chunk_no", "text", F.lit("corpus").alias("source"),
         emb.embedding_column(F.col("text"), model_factory).alias("embedding"))
-    written = store.write("chunk_index", corpus)
+    store.write("chunk_index", corpus, version, commit=False, read_back=False)
     extracted.unpersist()
-    return written.select("doc_id", "chunk_no", "text", "source", "embedding")
+    store.commit([("corpus_skipped", version), ("chunk_index", version)])
+    return store.read("chunk_index").select("doc_id", "chunk_no", "text", "source", "embedding")
+
+
+def search_rebuilt_corpus(spark: SparkSession, data_dir: str, k: int = ret.K, model_factory=None,
+                          store: SnapshotStore | None = None) -> DataFrame:
+    """Rebuild the corpus from the synced files, then find every chat
+    question's ``k`` nearest chunks in the corpus just saved.
+
+    The same encoder embeds chunks and questions, so a change of model takes
+    effect in one run; vectors stored earlier play no part.
+    """
+    corpus = build_doc_corpus(spark, data_dir, model_factory, store)
+    questions = embed_text(spark, data_dir, model_factory).checkpoint()
+    near = ret.knn_candidates(spark, questions, corpus, k)
+    return near.join(questions.withColumnRenamed("embedding", "question_embedding"), "query_id").join(
+        corpus.select("doc_id", "chunk_no", F.col("embedding").alias("chunk_embedding")), ["doc_id", "chunk_no"]).select(
+            "query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "chunk_no", "text", "distance",
+            "question_embedding", "chunk_embedding")
 
 
 def append_session_uploads(spark: SparkSession, data_dir: str, session_id: str = DEFAULT_SESSION,

@@ -3,6 +3,7 @@ reading of the rules, resolution against brute force, and the 360 view
 against the section reports it is built from."""
 
 
+import numpy as np
 import pytest
 
 from keelson.functions import messages as msg
@@ -154,9 +155,50 @@ def test_customer_360_sections(spark, request, folder):
         assert normalize(tuple(row.profile)) == normalize(tuple(profiles[c.id])[1:])
 
 
-def test_customer_360_documents_section(spark, sf001):
-    rows = jobs.customer_360(spark, sf001, with_documents=True).collect()
-    corpus = spark.read.parquet(f"{sf001}/chunk_index.parquet").filter("source = 'corpus'").count()
+def nearest(vector, corpus, k=3):
+    """The k chunks nearest to a vector, equal rows once."""
+    away = {(c.doc_id, c.chunk_no, c.text, tuple(c.embedding)): float(((np.array(c.embedding, float) - vector) ** 2).sum())
+            for c in corpus}
+    return sorted((round(d, 9), *key[:3]) for key, d in away.items())[:k]
+
+
+def check_documents(rows, corpus):
     for r in rows:
-        assert len(r.documents) == min(3, corpus)
-        assert [d["rank"] for d in r.documents] == list(range(1, len(r.documents) + 1))
+        if r["name_embedding"] is None:
+            assert r["documents"] == []
+            continue
+        want = nearest(np.array(r["name_embedding"], float), corpus)
+        assert [(round(d.distance, 9), d.doc_id, d.chunk_no, d.text) for d in r["documents"]] == want
+        assert [d["rank"] for d in r["documents"]] == list(range(1, len(want) + 1))
+
+
+def test_customer_360_with_documents(spark, sf001):
+    rows = jobs.customer_360_documents(spark, sf001).collect()
+    view = {r.id: tuple(r) for r in jobs.customer_360(spark, sf001).collect()}
+    assert {r.id: tuple(r)[:7] for r in rows} == view
+    contacts = {c.id: c for c in spark.read.parquet(f"{sf001}/contact.parquet").collect()}
+    for r in rows:
+        parts = [(contacts[r.id][c] or "").strip(" ") for c in ("first_name", "last_name")]
+        assert r.name == (" ".join(p for p in parts if p) or None)
+        assert (r.name_embedding is None) == (r.name is None)
+    check_documents(rows, spark.read.parquet(f"{sf001}/chunk_index.parquet").filter("source = 'corpus'").collect())
+
+
+def test_question_briefs(spark, sf001):
+    rows = {r.query_id: r for r in jobs.customer_question_briefs(spark, sf001).collect()}
+    names = {r.query_id: r.name for r in jobs.extract_customer_names(spark, sf001).collect()}
+    flagged = {r.query_id for r in jobs.tag_message_topics(spark, sf001).collect() if r.customer_360}
+    assert {q: r.name for q, r in rows.items()} == {q: names[q] for q in flagged}
+    resolved = {r.name: r.id for r in jobs.resolve_customers(spark, sf001).collect()}
+    view = {r.id: r for r in jobs.customer_360(spark, sf001).collect()}
+    assert any(r.found for r in rows.values())
+    for r in rows.values():
+        assert (r.contact_id, r.found) == (resolved[r.name], resolved[r.name] is not None)
+        sections = ("purchases", "cases", "opportunities", "transcripts")
+        if r.found:
+            assert (r.profile, r.sentiment) == (view[r.contact_id].profile, view[r.contact_id].sentiment)
+            assert all(r[c] == view[r.contact_id][c][:5] for c in sections)
+        else:
+            assert r.profile is None and r.name_embedding is None
+            assert all(r[c] == [] for c in (*sections, "sentiment", "documents"))
+    check_documents(rows.values(), spark.read.parquet(f"{sf001}/chunk_index.parquet").filter("source = 'corpus'").collect())

@@ -268,7 +268,7 @@ def test_knn_blocks_do_not_change_results(spark, sf01):
     one = {(r.query_id, r.rank, r.doc_id, r.chunk_no)
            for r in ret.knn_candidates(spark, questions, corpus, 10).collect()}
     many = {(r.query_id, r.rank, r.doc_id, r.chunk_no)
-            for r in ret.knn_candidates(spark, questions, corpus, 10, block=4).collect()}
+            for r in ret.knn_candidates(spark, questions, corpus, 10, group_rows=9, group_questions=4).collect()}
     assert one == many
 
 
@@ -306,7 +306,7 @@ def test_read_blobs_against_duckdb(spark, request, folder):
                      duck_rows(duck_for(data_dir), jobs.DOCUMENT_FILES_SQL))
 
 
-def test_exact_search_keeps_one_top_k_per_task(spark):
+def test_exact_search_counts_copies_once(spark):
     def vector(i):
         return [float(i), 0.0]
 
@@ -317,10 +317,28 @@ def test_exact_search_keeps_one_top_k_per_task(spark):
     questions = spark.createDataFrame([("a", vector(0)), ("b", vector(30))], "query_id string, embedding array<float>")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     try:
-        found = ret._scan_block(index, ["a", "b"], np.array([vector(0), vector(30)]), 5)
-        assert found.count() == 10
         got = sorted((r.query_id, r["rank"], r.doc_id) for r in ret.knn_search(spark, questions, index, 5).collect())
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     near = {"a": [0, 1, 2, 3, 4], "b": [30, 29, 31, 28, 32]}
     assert got == [(q, i + 1, f"d{d:03}") for q in near for i, d in enumerate(near[q])]
+
+
+def test_search_in_the_rebuilt_corpus(spark, sf001, tmp_path):
+    from keelson.sources.snapshots import SnapshotStore
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.write("chunk_index", spark.createDataFrame([("old", 0)], "doc_id string, chunk_no int"))
+    found = jobs.search_rebuilt_corpus(spark, sf001, store=store).collect()
+    corpus = store.read("chunk_index").collect()
+    assert corpus and "old" not in {c.doc_id for c in corpus}
+    assert store.read("corpus_skipped").count() > 0
+    by_question = {}
+    for r in found:
+        by_question.setdefault(r.query_id, []).append(r)
+    assert len(by_question) == spark.read.parquet(f"{sf001}/chat_questions.parquet").count()
+    for rows in by_question.values():
+        question = np.array(rows[0].question_embedding, float)
+        away = sorted((round(float(((np.array(c.embedding, float) - question) ** 2).sum()), 9), c.doc_id, c.chunk_no)
+                      for c in corpus)
+        rows.sort(key=lambda r: r["rank"])
+        assert [(round(r.distance, 9), r.doc_id, r.chunk_no) for r in rows] == away[:10]
