@@ -11,7 +11,7 @@ from keelson.operators import ingest as ing
 from keelson.operators import retrieval as ret
 from keelson.operators.sentiment import score_sentiment as score
 from keelson.session import new_run_dir, shared_dir
-from keelson.sources.snapshots import SnapshotStore
+from keelson.sources.snapshots import SnapshotStore, part_of
 from keelson.sources.tables import Tables
 
 CORPUS_SIZE, CORPUS_OVERLAP = 500, 100
@@ -108,12 +108,16 @@ def search_rebuilt_corpus(spark: SparkSession, data_dir: str, k: int = ret.K, mo
 
 
 def append_session_uploads(spark: SparkSession, data_dir: str, session_id: str = DEFAULT_SESSION,
-                           model_factory=None) -> DataFrame:
+                           model_factory=None, store: SnapshotStore | None = None) -> DataFrame:
     """Chunk uploaded text and Word files at 800/100 into one session's
     corpus, replacing that session's earlier chunks of the same documents;
-    writes the new corpus and returns chunks added per uploaded document."""
+    returns chunks added per uploaded document.
+
+    The store's ``session_corpus`` is cut into parts by session, so an upload
+    reads and rewrites one part; a new store starts with the stored uploads.
+    """
     tables = Tables(spark, data_dir)
-    store = SnapshotStore(spark, new_run_dir(spark, "session-uploads"))
+    store = store or SnapshotStore(spark, new_run_dir(spark, "session-uploads"))
     uploads = (docs.extract_text(tables.doc_blobs)
                .filter(F.col("kind").isin("text", "word")).select("doc_id", "text"))
     new_chunks = docs.chunk_text(uploads.filter(F.col("text").isNotNull()),
@@ -122,9 +126,12 @@ def append_session_uploads(spark: SparkSession, data_dir: str, session_id: str =
         "doc_id", "chunk_no", "text", F.lit("session_upload").alias("source"),
         F.lit(session_id).alias("session_id"),
         emb.embedding_column(F.col("text"), model_factory).alias("embedding"))
-    store.write("chunk_index", docs.replace_session_chunks(tables.chunk_index, new_rows,
-                                                          session_id, uploads),
-                read_back=False)
+    version, stored = store.latest_version("session_corpus"), tables.chunk_index.filter(F.col("source") == "session_upload")
+    if version is not None:
+        part = spark.range(1).select(part_of(F.lit(session_id))).first()[0]
+        stored = store.read("session_corpus", parts=[part])
+    store.write_parts("session_corpus", docs.replace_session_chunks(stored, new_rows, session_id, uploads),
+                      "session_id", 0 if version is None else version + 1)
     counts = new_chunks.groupBy("doc_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
     return (uploads.select("doc_id").distinct().join(counts, "doc_id", "left")
             .select("doc_id", F.coalesce("n", F.lit(0)).cast("int").alias("chunks_added")))

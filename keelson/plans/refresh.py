@@ -2,39 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators.affected import affected_contacts, only_for
 from keelson.operators.customers import customer_360
 from keelson.plans.sync import current_table, merge_pages
 from keelson.session import new_run_dir
-from keelson.sources.snapshots import SnapshotStore
+from keelson.sources.snapshots import SnapshotStore, part_of
 from keelson.sources.tables import KEYED_TABLES
 
-# Parts that the saved view is cut into by id; a refresh writes only those with affected contacts.
-VIEW_PARTS = 64
-
-
-def _part() -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(VIEW_PARTS)).cast("int").alias("part")
-
-
-def saved_view(store: SnapshotStore) -> DataFrame | None:
-    """The customer view saved in a store, with the ``part`` of every row. Each
-    snapshot holds the parts that its run rewrote, so the newest of every part counts."""
+def _write_view(store: SnapshotStore, rows: DataFrame) -> None:
     latest = store.latest_version("customer_view")
-    if latest is None:
-        return None
-    written = store.spark.read.parquet(f"{store.root}/customer_view").filter(F.col("v") <= latest)
-    newest = written.groupBy("part").agg(F.max("v").alias("v"))
-    return written.join(F.broadcast(newest), ["part", "v"]).drop("v")
-
-
-def _write_parts(store: SnapshotStore, rows: DataFrame) -> None:
-    latest = store.latest_version("customer_view")
-    store.write("customer_view", rows.withColumn("part", _part()).repartition("part"), partition_by=["part"],
-                version=0 if latest is None else latest + 1, read_back=False)
+    store.write_parts("customer_view", rows, "id", 0 if latest is None else latest + 1)
 
 
 def refresh_customer_360(spark: SparkSession, data_dir: str, store: SnapshotStore | None = None,
@@ -42,24 +21,20 @@ def refresh_customer_360(spark: SparkSession, data_dir: str, store: SnapshotStor
     """Merge all landed changes into the kept tables, then rebuild the views of
     exactly the contacts those changes touch; returns these views.
 
-    The views replace the old ones in the store's saved view, of which only
+    The views replace the old ones in the store's ``customer_view``, of which only
     the parts with affected contacts are rewritten. A store without a saved
     view gets one of the tables as they were before.
     """
     store = store or SnapshotStore(spark, new_run_dir(spark, "refresh-360"))
     before = {table: current_table(spark, data_dir, table, store) for table in KEYED_TABLES}
-    if saved_view(store) is None:
-        _write_parts(store, customer_360(**before))
+    if store.read("customer_view") is None:
+        _write_view(store, customer_360(**before))
     merge_pages(spark, data_dir, store, KEYED_TABLES, incremental, model_factory=model_factory)
     after = {table: store.read(table) for table in KEYED_TABLES}
     runs = store.latest_version("affected_contacts")
     contacts = store.write("affected_contacts", affected_contacts(before, after), version=0 if runs is None else runs + 1)
-    _write_parts(store, _replaced(saved_view(store), customer_360(**only_for(after, contacts)), contacts))
-    return saved_view(store).drop("part").join(contacts, "id", "left_semi")
-
-
-def _replaced(view: DataFrame, fresh: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The parts of the view that hold any of the contacts, with these contacts' fresh rows."""
-    parts = contacts.select(_part()).distinct()
-    kept = view.join(F.broadcast(parts), "part", "left_semi").join(contacts, "id", "left_anti")
-    return kept.drop("part").unionByName(fresh)
+    parts = [r[0] for r in contacts.select(part_of("id")).distinct().collect()]
+    if parts:
+        kept = store.read("customer_view", parts=parts).join(contacts, "id", "left_anti")
+        _write_view(store, kept.unionByName(customer_360(**only_for(after, contacts))))
+    return store.read("customer_view").join(contacts, "id", "left_semi")

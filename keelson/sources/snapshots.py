@@ -13,11 +13,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Tables that change little by little are cut into this many parts by a hash of their key.
+PARTS, PART = 64, "_part"
 
 COMMIT_SCHEMA = "table string, version long, committed_at timestamp"
 
 
+def part_of(key: str | Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -75,9 +83,31 @@ class SnapshotStore:
          .write.mode("append").parquet(f"{self.root}/_commits"))
         self._committed().update(todo)
 
-    def read(self, table: str, version: int | None = None) -> DataFrame | None:
+    def write_parts(self, table: str, rows: DataFrame, key: str, version: int, commit: bool = True) -> None:
+        """Write ``rows`` as the new content of the parts of ``table`` that
+        their ``key`` falls into. Other parts stay as earlier versions have them."""
+        rows = rows.withColumn(PART, part_of(key)).repartition(PART)
+        self.write(table, rows, version, partition_by=[PART], commit=commit, read_back=False)
+
+    def read(self, table: str, version: int | None = None, parts: list[int] | None = None) -> DataFrame | None:
+        """A version of a table (the newest by default), or None. Of a table
+        written in parts, each part's newest content up to that version; with
+        ``parts``, only these are read."""
         if version is None:
             version = self.latest_version(table)
             if version is None:
                 return None
-        return self.spark.read.parquet(self.path(table, version))
+        df = self.spark.read.parquet(self.path(table, version))
+        if PART not in df.columns:
+            return df
+        written = self.spark.read.parquet(f"{self.root}/{table}").filter(F.col("v").isin(
+            [v for t, v in self._committed() | {(table, version)} if t == table and v <= version]))
+        # At most PARTS rows; as literals they keep Spark from listing and reading other files.
+        newest: dict[int, list[int]] = {}
+        for r in written.groupBy(PART).agg(F.max("v").alias("v")).collect():
+            if parts is None or r[PART] in parts:
+                newest.setdefault(r["v"], []).append(r[PART])
+        wanted = F.lit(False)
+        for v, numbers in newest.items():
+            wanted = wanted | ((F.col("v") == v) & F.col(PART).isin(numbers))
+        return written.filter(wanted).drop("v", PART)

@@ -342,3 +342,17 @@ def test_search_in_the_rebuilt_corpus(spark, sf001, tmp_path):
                       for c in corpus)
         rows.sort(key=lambda r: r["rank"])
         assert [(round(r.distance, 9), r.doc_id, r.chunk_no) for r in rows] == away[:10]
+
+
+def test_an_upload_rewrites_its_own_session(spark, sf001, tmp_path):
+    import os
+
+    from keelson.sources.snapshots import SnapshotStore
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    jobs.append_session_uploads(spark, sf001, "first", store=store)
+    before = {tuple(r)[:5] for r in store.read("session_corpus").collect()}
+    added = jobs.append_session_uploads(spark, sf001, "second", store=store).agg(F.sum("chunks_added")).first()[0]
+    after = store.read("session_corpus").collect()
+    assert {tuple(r)[:5] for r in after if r.session_id != "second"} == before
+    assert sum(r.session_id == "second" for r in after) == added > 0
+    assert len([f for f in os.listdir(store.path("session_corpus", 1)) if f.startswith("_part=")]) == 1

@@ -53,11 +53,11 @@ def test_refreshed_view_equals_a_full_rebuild(spark, request, folder, tmp_path):
     fresh = {r["id"]: r for r in refresh.refresh_customer_360(spark, data_dir, store).collect()}
     full = {r["id"]: r for r in refresh.customer_360(**{t: store.read(t) for t in KEYED_TABLES}).collect()}
     assert before | fresh == full
-    assert {r["id"]: r for r in refresh.saved_view(store).drop("part").collect()} == full
+    assert {r["id"]: r for r in store.read("customer_view").collect()} == full
     assert {i for i in full if before.get(i) != full[i]} <= {*fresh}
     # The same pages again change nothing and write no part of the view.
     assert refresh.refresh_customer_360(spark, data_dir, store).count() == 0
-    assert {r["id"]: r for r in refresh.saved_view(store).drop("part").collect()} == full
+    assert {r["id"]: r for r in store.read("customer_view").collect()} == full
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
