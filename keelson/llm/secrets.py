@@ -1,8 +1,8 @@
 """Find credentials in documents, by pattern and by entropy.
 
 Three patterns catch assignments of a secret, access keys and long hexadecimal
-strings. Any other long run of key characters is judged by the Shannon entropy of its most random window: the window slides over the string
-while the counts of its characters are kept up to date, and the highest value
+strings. Any other long run of key characters is judged by the Shannon entropy
+of its most random window: the window slides over the string while the counts of its characters are kept up to date, and the highest value
 is compared with the limit of the string's character class. Strings that look
 random but are harmless (the allow-list, and paths made of words) are passed over.
 """
@@ -10,6 +10,7 @@ random but are harmless (the allow-list, and paths made of words) are passed ove
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,30 @@ ALLOWED = (r"^[0-9+/_=-]+$"
            r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
            r"|(?i)example|placeholder|xxxx|0123456789|abcdefgh")
 
+# Numbers run through at a time.
+BLOCK = 256
 SPAN = "struct<start: int, kind: int, end: int>"
 
 
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums, or another associative ``combine``, of an array of numbers
+    from 0 up. Blocks are run through on their own first, so that the time
+    follows the length of the array and not its square."""
+    def run(values: Column) -> Column:
+        start = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(values, start, lambda s, x: let(combine(s["last"], x), lambda last: F.struct(
+            last.alias("last"), F.concat(s["all"], F.array(last)).alias("all"))), lambda s: s["all"])
+
+    def joined(blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda b: F.element_at(b, -1))
+        return let(run(ends), lambda before: F.flatten(F.transform(blocks, lambda b, i: F.when(i == 0, b).otherwise(
+            F.transform(b, lambda x: combine(F.get(before, i - 1), x))))))
+
+    split = F.transform(F.sequence(F.lit(0), F.size(numbers) - 1, F.lit(BLOCK)),
+                        lambda at: run(F.slice(numbers, at + 1, BLOCK)))
+    return F.when(F.size(numbers) == 0, F.array().cast("array<int>")).otherwise(let(split, joined))
+
+
 def _found(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0) -> Column:
     """Spans of the pattern's matches whose ``group`` has ``least`` characters.
 
@@ -51,14 +73,10 @@ def _found(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0
     none = F.array().cast(f"array<{SPAN}>")
 
     def place(lengths: Column) -> Column:
-        pieces = F.transform(F.split(text, pattern, -1), lambda p: F.length(p))
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return let(pieces, lambda p: F.aggregate(
-            F.transform(lengths, lambda n, i: F.struct(F.get(p, i).alias("gap"), n.alias("n"))), start,
-            lambda s, x: F.struct((s["at"] + x["gap"] + x["n"]).alias("at"), F.concat(
-                s["spans"], F.array(F.struct((s["at"] + x["gap"]).alias("start"), F.lit(kind).alias("kind"),
-                                             (s["at"] + x["gap"] + x["n"]).alias("end")))).alias("spans")),
-            lambda s: s["spans"]))
+        gaps = F.transform(F.split(text, pattern, -1), lambda p: F.length(p))
+        steps = let(gaps, lambda g: F.transform(lengths, lambda n, i: F.get(g, i) + n))
+        return let(_running(steps, lambda a, b: a + b), lambda ends: F.transform(lengths, lambda n, i: F.struct(
+            (F.get(ends, i) - n).alias("start"), F.lit(kind).alias("kind"), F.get(ends, i).alias("end"))))
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     spans = let(F.transform(matches, lambda m: F.length(m)),
@@ -115,12 +133,31 @@ def _harmless_path(string: Column) -> Column:
         F.split(string, "/"), lambda part: (F.length(part) >= WINDOW) & ~_made_of_words(part) & _random(part))
 
 
+def _covered(text: Column, spans: Column, cover: Callable[[Column, bool], Column]) -> Column:
+    """The text with every span covered: by ``cover`` of a length and whether it
+    starts a covered stretch or goes on with one. Spans are sorted by start."""
+    def parts(reach: Column) -> Column:
+        def part(s: Column, i: Column) -> Column:
+            before = F.when(i == 0, 0).otherwise(F.get(reach, i - 1))
+            return let(before, lambda at: F.concat(
+                F.substring(text, at + 1, F.greatest(s["start"] - at, F.lit(0))),
+                F.when(s["start"] < at, cover(F.greatest(s["end"] - at, F.lit(0)), False))
+                .otherwise(cover(s["end"] - s["start"], True))))
+
+        return F.concat(F.array_join(F.transform(spans, part), ""),
+                        F.substring(text, F.element_at(reach, -1) + 1, F.length(text)))
+
+    return let(_running(F.transform(spans, lambda s: s["end"]), F.greatest), parts)
+
+
 def _random_strings(text: Column, known: Column) -> Column:
-    """Candidates of high entropy outside the spans already known."""
-    return let(_found(text, CANDIDATE, KINDS.index("entropy")), lambda spans: F.filter(spans, lambda s: (
-        ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        & let(F.substring(text, s["start"] + 1, s["end"] - s["start"]),
-              lambda c: ~c.rlike(ALLOWED) & _random(c) & ~_harmless_path(c)))))
+    """Strings of high entropy outside the ``known`` spans, which are blanked
+    out first: a key next to a known one is judged by itself."""
+    blanks = lambda n, first: F.repeat(F.lit(" "), n)
+    rest = F.when(F.size(known) == 0, text).otherwise(_covered(text, known, blanks))
+    return let(rest, lambda rest: F.filter(_found(rest, CANDIDATE, KINDS.index("entropy")), lambda s: let(
+        F.substring(rest, s["start"] + 1, s["end"] - s["start"]),
+        lambda c: ~c.rlike(ALLOWED) & _random(c) & ~_harmless_path(c))))
 
 
 def secret_spans(text: Column) -> Column:
@@ -128,7 +165,7 @@ def secret_spans(text: Column) -> Column:
     points with the end exclusive, sorted by start and kind."""
     base = F.concat(_found(text, ASSIGNED, 0, group=1, least=6), _found(text, ACCESS_KEY, 1),
                     _found(text, HEX, 2))
-    return let(base, lambda known: F.array_sort(F.concat(known, _random_strings(text, known))))
+    return let(F.array_sort(base), lambda known: F.array_sort(F.concat(known, _random_strings(text, known))))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
@@ -140,15 +177,8 @@ def find_secrets(docs: DataFrame, text: str = "text", spans: str = "spans") -> D
 def mask_secrets(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with every span replaced by ``mask``; overlapping spans are
     replaced together."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    between = lambda s, x: F.substring(text, s["at"] + 1, x["start"] - s["at"])
-    masked = F.aggregate(
-        spans, start,
-        lambda s, x: F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.when(
-            x["start"] < s["at"], s["parts"]).otherwise(
-                F.concat(s["parts"], F.array(between(s, x), F.lit(mask)))).alias("parts")),
-        lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    masks = lambda n, first: F.lit(mask if first else "")
+    return F.when(F.size(spans) > 0, _covered(text, spans, masks)).otherwise(text)
 
 
 def _joined(spans: Column) -> Column:
