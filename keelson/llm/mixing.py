@@ -22,8 +22,8 @@ BLOCK = 256
 # Fractions closer than this to a whole number count as whole.
 EPSILON = 1e-9
 
-ITEM = "struct<doc_key: bigint, doc_id: bigint, size: bigint, share: double>"
-DECIDED = "struct<doc_key: bigint, doc_id: bigint, size: bigint, extra: int>"
+ITEM = "struct<doc_key: bigint, size: bigint, share: double>"
+DECIDED = "struct<doc_key: bigint, size: bigint, extra: int>"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
@@ -63,10 +63,9 @@ def _uniform(*columns: Column) -> Column:
 def _settle(items: Column, seed: int) -> Column:
     """Fold a block: carry one fractional document and exchange expected words
     with the next one until either is whole."""
-    item = lambda x, share: F.struct(x["doc_key"].alias("doc_key"), x["doc_id"].alias("doc_id"),
-                                     x["size"].alias("size"), share.alias("share"))
+    item = lambda x, share: F.struct(x["doc_key"].alias("doc_key"), x["size"].alias("size"), share.alias("share"))
     decided = lambda x, share: F.array(F.struct(
-        x["doc_key"].alias("doc_key"), x["doc_id"].alias("doc_id"), x["size"].alias("size"),
+        x["doc_key"].alias("doc_key"), x["size"].alias("size"),
         F.round(share).cast("int").alias("extra")))
     whole = lambda share: (share < EPSILON) | (share > 1 - EPSILON)
 
@@ -98,7 +97,7 @@ def _settle(items: Column, seed: int) -> Column:
 
 
 def pivotal_rounding(items: DataFrame, block: int = BLOCK, seed: int = 0) -> DataFrame:
-    """``extra`` (0 or 1) for each row of (source, doc_key, doc_id, size, share
+    """``extra`` (0 or 1) for each row of (source, doc_key, size, share
     between 0 and 1), keeping every source's sum of size * share to within one
     document. Equal input gives equal output whatever the partitioning."""
     left, results, n = items, None, items.groupBy("source").count().agg(F.max("count")).first()[0] or 0
@@ -108,17 +107,17 @@ def pivotal_rounding(items: DataFrame, block: int = BLOCK, seed: int = 0) -> Dat
         spread = F.pmod(F.xxhash64("doc_key", F.lit(seed + level)), F.lit(n_blocks))
         folded = written(
             left.groupBy("source", spread.alias("block"))
-            .agg(F.array_sort(F.collect_list(F.struct("doc_key", "doc_id", "size", "share"))).alias("items"))
+            .agg(F.array_sort(F.collect_list(F.struct("doc_key", "size", "share"))).alias("items"))
             .select("source", _settle(F.col("items"), seed + level).alias("state")), "mixing")
         done = folded.select("source", F.inline("state.done"))
         left = folded.filter("state.open is not null").select("source", "state.open.*")
         if n_blocks == 1:
             last = F.round("share").cast("int")
-            done = done.unionByName(left.select("source", "doc_key", "doc_id", "size", last.alias("extra")))
+            done = done.unionByName(left.select("source", "doc_key", "size", last.alias("extra")))
         results = done if results is None else results.unionByName(done)
         n, level = (0 if n_blocks == 1 else n_blocks), level + 1
     return results if results is not None else items.select(
-        "source", "doc_key", "doc_id", "size", F.lit(0).alias("extra"))
+        "source", "doc_key", "size", F.lit(0).alias("extra"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
@@ -149,11 +148,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), s
                .select("source", "doc_id", "doc_key", "size", "source_size", "target", "sure", "share"))
     planned = written(planned, "mixing")
     open_items = planned.filter((F.col("size") > 0) & (F.col("share") > EPSILON))
-    extra = pivotal_rounding(open_items.select("source", "doc_key", "doc_id", "size", "share"), seed=seed)
-    extra = extra.select(F.col("doc_key").alias("of_key"), F.col("doc_id").alias("of_id"), "extra")
+    extra = pivotal_rounding(open_items.select("source", "doc_key", "size", "share"), seed=seed)
+    extra = extra.select(F.col("doc_key").alias("of_key"), F.col("source").alias("in_source"),
+                         F.col("size").alias("of_size"), "extra")
     copies = F.col("sure") + F.coalesce("extra", F.lit(0))
     return (planned.join(extra, (planned["doc_key"] == extra["of_key"])
-                         & planned["doc_id"].eqNullSafe(extra["of_id"]), "left")
+                         & (planned["size"] == extra["of_size"])
+                         & planned["source"].eqNullSafe(extra["in_source"]), "left")
             .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
                     (copies * F.col("size")).cast("bigint").alias("taken")))
 
