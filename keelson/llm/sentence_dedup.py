@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import read_table
+from keelson.llm.common import read_table, written
 from keelson.llm.text_arrays import LOWER, PUNCTUATION, SPACE, RangeHash, counted, pieces
 
 STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -68,7 +68,7 @@ def _runs(run: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     return compute
 
 
-def _without(run: int, least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _without(run: int, least_letters: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -84,10 +84,9 @@ def _without(run: int, least_words: int) -> Callable[[Iterator[pa.RecordBatch]],
                     at = repeated.values.to_numpy()
                     for k in range(run):
                         gone[at + k] = True
-                    words = counted(~SPACE[data] & np.concatenate(([True], SPACE[data[:-1]])))
                     edges = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])).astype(np.int8)))
                     for a, b in edges.reshape(-1, 2).tolist():
-                        gone[a:b] = words[s.end[b - 1]] - words[s.start[a]] >= least_words
+                        gone[a:b] = s.high[b - 1] - s.low[a] >= least_letters
                 kept, last = [], 0
                 for start, end in zip(s.start[gone].tolist(), s.end[gone].tolist()):
                     kept.append(raw[last:start])
@@ -101,10 +100,11 @@ def _without(run: int, least_words: int) -> Callable[[Iterator[pa.RecordBatch]],
     return compute
 
 
-def remove_repeated_sentences(docs: DataFrame, run: int = 2, least_words: int = 8) -> DataFrame:
+def remove_repeated_sentences(docs: DataFrame, run: int = 2, least_letters: int = 40) -> DataFrame:
     """Documents of (doc_id, text) without sentences that repeat in runs of
-    ``run`` sentences, where adjoining runs have ``least_words`` words or more
-    together.
+    ``run`` sentences, where adjoining runs have ``least_letters`` bytes of
+    letters and digits or more together. The measure is the same for languages
+    that put no spaces between words; 0 removes every repeated run.
 
     Returns doc_id, n_sentences, n_removed and the remaining text, one row per
     input row; a missing text stays missing. Case, spaces and punctuation are
@@ -115,11 +115,13 @@ def remove_repeated_sentences(docs: DataFrame, run: int = 2, least_words: int =
     id_type = dict(docs.dtypes)["doc_id"]
     runs = rows.mapInArrow(_runs(run), f"doc_id {id_type}, doc_key long, position int, run long")
     place = F.struct("doc_id", "doc_key", "position")
-    repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
-    later = runs.join(repeated.select("run", "first"), "run").filter(place != F.col("first"))
+    # Written first, so that Spark can split the join where one run is very common.
+    repeated = written(runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(
+        "first <> last").select("run", "first"), "sentences")
+    later = runs.join(repeated, "run").filter(place != F.col("first"))
     lists = later.groupBy("doc_key").agg(F.collect_set("position").alias("repeated"))
     return rows.join(lists, "doc_key", "left").select("doc_id", F.col("text").cast("binary"), "repeated").mapInArrow(
-        _without(run, least_words), f"doc_id {id_type}, n_sentences long, n_removed long, text string")
+        _without(run, least_letters), f"doc_id {id_type}, n_sentences long, n_removed long, text string")
 
 
 def documents_without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
