@@ -30,9 +30,17 @@ def _v(path: str, col: str = "rec", type_: str | None = None) -> Column:
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with the parsed body ``v``, the records array ``recs`` and a
-    ``reject_reason`` (NULL for a usable page)."""
-    parsed = pages.withColumn("v", F.expr("try_parse_json(body)"))
+    """Pages with the records array ``recs``, their texts and a
+    ``reject_reason`` (NULL for a usable page).
+
+    A body is parsed as the only entry of an array, because the parser stops
+    at the end of a value: text after the reply then makes the page unusable.
+    Of a repeated key the last value counts, which Spark offers as a session
+    setting only; it is switched on here.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = pages.withColumn("v", F.expr("try_variant_get(try_parse_json(concat('[', body, ']')), '$', 'array<variant>')"))
+    parsed = parsed.withColumn("v", F.when(F.size("v") == 1, F.get("v", F.lit(0))))
     recs = _v("$.records", "v", "array<variant>")
     kind = F.expr("schema_of_variant(v)")
     texts = F.from_json(F.regexp_replace("body", NUMBER, '$1"$2"'), "records array<string>")["records"]

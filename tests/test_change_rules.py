@@ -75,3 +75,15 @@ def test_adhoc_statement_that_writes_is_refused(spark):
     assert catalog.adhoc_sql(spark, numbers, "WITH n AS (SELECT * FROM numbers) SELECT * FROM n;").count() == 3
     with pytest.raises(ValueError):
         catalog.adhoc_sql(spark, numbers, "WITH n AS (SELECT 1) INSERT INTO numbers SELECT * FROM n")
+
+
+def test_repeated_keys_and_trailing_text(spark):
+    from keelson.sources.change_pages import page_records, rejected_pages
+    record = '{"Id": "a", "Name": "old", "Name": "new", "Amount": 1.50}'
+    bodies = ['{"records": [%s]}' % record, ' {"done": true, "done": false, "records": [%s]}\n' % record,
+              '{"records": [%s]} trailing' % record, '{"records": [%s]}, {"records": []}' % record, "", "[]"]
+    pages = spark.createDataFrame([(i, "Account", None, b) for i, b in enumerate(bodies)],
+                                  "page_id long, feed string, landed_at timestamp, body string")
+    names = page_records(pages).selectExpr("page_id", "record_id", "try_variant_get(rec, '$.Name', 'string')").collect()
+    assert sorted(map(tuple, names)) == [(0, "a", "new"), (1, "a", "new")]
+    assert {r["page_id"] for r in rejected_pages(pages).collect()} == {2, 3, 4, 5}
