@@ -2,10 +2,11 @@
 
 Three unchanged words in a row are a seed, and so are two pairs of words with at
 most one word between them, since a copy with every third word replaced has
-nothing longer. A document that holds a seed of a test item is aligned with its item around that place (Smith-Waterman over words), and the
-score says how much of the item it repeats. Every seeded place is aligned,
-however common its seeds are; equal places in neighbouring documents share one
-alignment.
+nothing longer. Each item is looked up by its rarest seeds only, so that a
+wording which many items share leads to none of them. A document that holds a
+rare seed is aligned with its item around that place (Smith-Waterman over
+words), and the score says how much of the item it repeats. Every such place is
+aligned; equal places in neighbouring documents share one alignment.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.common import read_table
@@ -27,6 +29,9 @@ ITEM_CHARS = 8_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Words of the longest seed.
 SEED_WORDS = 5
+# Share of an item's seeds that it is looked up by at least: the rarest among
+# all items, and every other seed as rare as the last of them.
+RARE_SHARE = 0.25
 # Words of text aligned at a time; a longer place is aligned alone.
 ALIGNED_AT_ONCE = 1 << 14
 
@@ -52,9 +57,20 @@ def _seeds(grams: RangeHash, words: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.concatenate(values), at, at + np.concatenate(lengths)
 
 
+def rare_seeds(seeds: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Which of the (seed, item) pairs, each given once, are among the rarest
+    ``RARE_SHARE`` of their item, by the number of items that hold the seed."""
+    _, which, held_by = np.unique(seeds, return_inverse=True, return_counts=True)
+    held_by = held_by[which]
+    order = np.lexsort((held_by, item))
+    _, first, n = np.unique(item[order], return_index=True, return_counts=True)
+    last_rare = held_by[order][first + np.ceil(n * RARE_SHARE).astype(np.int64) - 1]
+    return held_by <= np.repeat(last_rare, n)[np.argsort(order)]
+
+
 class Items:
-    """Test items as word hashes, with a sorted table of the seeds of those
-    that have ``least_words`` words."""
+    """Test items as word hashes, with a sorted table of the rare seeds of
+    those that have ``least_words`` words."""
 
     def __init__(self, texts: list[str], least_words: int):
         hashes, grams = RangeHash(), RangeHash()
@@ -66,6 +82,7 @@ class Items:
             values = np.unique(_seeds(grams, words)[0]) if len(words) >= least_words else np.empty(0, np.uint64)
             table.append(np.stack([values, np.full(len(values), i, np.uint64)], axis=1))
         table = np.concatenate([np.empty((0, 2), np.uint64), *table])
+        table = table[rare_seeds(table[:, 0], table[:, 1])]
         table = table[np.argsort(table[:, 0], kind="stable")]
         self.grams, self.item = table[:, 0].copy(), table[:, 1].astype(np.int64)
         self.length = np.array([len(w) for w in self.words], np.int64)
@@ -110,43 +127,56 @@ def _align_places(items: Items, item: np.ndarray, texts: list[np.ndarray]) -> np
     return scores[which]
 
 
-def _scored(items: Items, least_score: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Aligns every place where a document shares seeds with an item, with the
-    words around it, and returns those of ``least_score`` or more."""
+def leaks(items: Items, least_score: float, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, items, scores) of the places where a text shares rare seeds with
+    an item and, aligned with the words around it, scores ``least_score`` or more."""
+    hashes, grams = RangeHash(), RangeHash()
+    for row, data, offsets in pieces(texts):
+        words, first = _words(hashes, data, offsets)
+        values, begin, stop = _seeds(grams, words)
+        hit = np.flatnonzero(items.maybe[values & np.uint64(0xFFFF)])
+        low, high = (np.searchsorted(items.grams, values[hit], side) for side in ("left", "right"))
+        n = high - low
+        hit, entry = np.repeat(hit, n), np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        at = begin[hit]
+        doc = np.searchsorted(first, at, "right") - 1
+        inside = stop[hit] <= first[doc + 1]
+        at, entry, doc = at[inside], entry[inside], doc[inside]
+        order = np.lexsort((at, items.item[entry], doc))
+        at, doc, item = at[order], doc[order], items.item[entry[order]]
+        if not len(at):
+            continue
+        length = items.length[item]
+        new = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (item[1:] != item[:-1])
+                                             | (at[1:] - at[:-1] > 2 * length[1:]))))
+        last = np.append(new[1:], len(at))
+        start = np.maximum(first[doc[new]], at[new] - length[new])
+        end = np.minimum(first[doc[new] + 1], at[last - 1] + SEED_WORDS + length[new])
+        scores = _align_places(items, item[new], [words[a:b] for a, b in zip(start, end)])
+        high = np.flatnonzero(scores >= least_score)
+        yield row + doc[new[high]], item[new[high]], scores[high]
 
+
+def _scored(items: Items, least_score: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, grams = RangeHash(), RangeHash()
         for batch in batches:
-            for row, data, offsets in pieces(batch.column(1)):
-                words, first = _words(hashes, data, offsets)
-                values, begin, stop = _seeds(grams, words)
-                hit = np.flatnonzero(items.maybe[values & np.uint64(0xFFFF)])
-                low, high = (np.searchsorted(items.grams, values[hit], side) for side in ("left", "right"))
-                n = high - low
-                hit, entry = np.repeat(hit, n), np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                at = begin[hit]
-                doc = np.searchsorted(first, at, "right") - 1
-                inside = stop[hit] <= first[doc + 1]
-                at, entry, doc = at[inside], entry[inside], doc[inside]
-                order = np.lexsort((at, items.item[entry], doc))
-                at, doc, item = at[order], doc[order], items.item[entry[order]]
-                if not len(at):
-                    continue
-                length = items.length[item]
-                new = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (item[1:] != item[:-1])
-                                                     | (at[1:] - at[:-1] > 2 * length[1:]))))
-                last = np.append(new[1:], len(at))
-                start = np.maximum(first[doc[new]], at[new] - length[new])
-                end = np.minimum(first[doc[new] + 1], at[last - 1] + SEED_WORDS + length[new])
-                scores = _align_places(items, item[new], [words[a:b] for a, b in zip(start, end)])
-                high = np.flatnonzero(scores >= least_score)
+            for rows, item, scores in leaks(items, least_score, batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + doc[new[high]])), pa.array(item[new[high]]),
-                     pa.array(scores[high])], ["doc_id", "item", "score"])
+                    [batch.column(0).take(pa.array(rows)), pa.array(item), pa.array(scores)],
+                    ["doc_id", "item", "score"])
 
     return compute
 
 
+def _item_parts(benchmark: DataFrame) -> list[DataFrame]:
+    """The items in parts of about ``ITEM_CHARS`` characters."""
+    items = benchmark.select("item_id", "text")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    n = max(1, -(-chars // ITEM_CHARS))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
+    return [items.filter(part == i) for i in range(n)] if n > 1 else [items]
+
+
 def _search(docs: DataFrame, items: DataFrame, least_words: int, least_score: float) -> DataFrame:
     spark, id_type = docs.sparkSession, dict(docs.dtypes)["doc_id"]
     known = items.collect()
@@ -170,12 +200,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_words: int =
     occur by chance. Rows that repeat an id give one result. Other columns are
     ignored; without documents or items there are no rows.
     """
-    items = benchmark.select("item_id", "text")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = max(1, -(-chars // ITEM_CHARS))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    return reduce(DataFrame.union, [
-        _search(docs, items.filter(part == i) if passes > 1 else items, least_words, least_score) for i in range(passes)])
+    return reduce(DataFrame.union, [_search(docs, items, least_words, least_score) for items in _item_parts(benchmark)])
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +208,26 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that repeat a test item."""
-    leaked = find_contamination(docs, benchmark).select(F.col("doc_id").alias("_leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked_id"]), "left_anti")
+def _is_clean(items: Items, least_score: float) -> Callable[[str], Column]:
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        kept = np.ones(len(texts), bool)
+        for rows, _, _ in leaks(items, least_score, pa.array(texts, pa.string(), from_pandas=True)):
+            kept[rows] = False
+        return pd.Series(kept)
+
+    return clean
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 5,
+                      least_score: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text repeats a test item, as
+    ``find_contamination`` finds them, all columns kept.
+
+    Each row is judged by its own text, so rows that share an id, or have none,
+    stay or go apart. Missing and empty texts stay.
+    """
+    for items in _item_parts(benchmark):
+        table = Items([r["text"] or "" for r in items.collect()], least_words)
+        docs = docs.filter(_is_clean(table, least_score)("text"))
+    return docs
