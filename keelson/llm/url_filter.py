@@ -9,8 +9,9 @@ the models have not seen.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,21 +24,23 @@ from keelson.llm.common import read_table, written
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
          "com/de/": "block"}
 ORDER = 5
-# Character runs rarer than one in so many are left out of the models, which
-# bounds them whatever the number of addresses.
-LARGEST_MODEL = 1 << 19
+# Character runs that a task holds at a time. Larger models are applied part by
+# part, each to the characters that it can predict.
+RUNS_AT_ONCE = 1 << 21
 # Of the accepted addresses kept for calibration, the share that may be blocked.
 WRONGLY_BLOCKED = 0.01
 CALIBRATED_ON = 5
 
 
-def host_and_path(url: Column) -> tuple[Column, Column]:
-    """Host (A-Z in lower case) and path of an address; both are empty without '://'."""
-    rest = F.coalesce(F.substring_index(F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1), "?", 1), F.lit(""))
-    rest = F.substring_index(rest, "#", 1)
-    host = F.substring_index(rest, "/", 1)
+def address_parts(url: Column) -> tuple[Column, Column, Column]:
+    """Host (A-Z in lower case), path, and query with fragment of an address;
+    all are empty without '://'."""
+    whole = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1), F.lit(""))
+    place = F.substring_index(F.substring_index(whole, "?", 1), "#", 1)
+    host = F.substring_index(place, "/", 1)
     lowered = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return lowered, F.substring(rest, F.length(host) + 1, F.length(rest))
+    return (lowered, F.substring(place, F.length(host) + 1, F.length(place)),
+            F.substring(whole, F.length(place) + 1, F.length(whole)))
 
 
 def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
@@ -81,63 +84,69 @@ class CharacterModel:
             followers[run[:-1]] = total + n, kinds + 1
         return cls(counts, followers)
 
-    def log_likelihood(self, text: str) -> float:
-        """Each character is predicted from the longest known context, mixed
+    def log_chance(self, text: str, i: int) -> float:
+        """Character ``i`` is predicted from the longest known context, mixed
         with the shorter ones by how varied the context's followers are."""
-        score = 0.0
-        for i in range(1, len(text)):
-            chance = 1 / 256
-            for n in range(min(i, ORDER) + 1):
-                total, kinds = self.followers.get(text[i - n:i], (0, 0))
-                if not total:
-                    break
-                chance = (self.counts.get(text[i - n:i + 1], 0) + kinds * chance) / (total + kinds)
-            score += math.log(chance)
-        return score
-
-
-def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
+        chance = 1 / 256
+        for n in range(min(i, ORDER) + 1):
+            total, kinds = self.followers.get(text[i - n:i], (0, 0))
+            if not total:
+                break
+            chance = (self.counts.get(text[i - n:i + 1], 0) + kinds * chance) / (total + kinds)
+        return math.log(chance)
+
+
+def _added(counts: DataFrame, part: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds to each address's difference what one part of the models says. All
+    contexts of a character end in the same two characters, which name its part;
+    runs of one or two characters are in every part."""
+    of_part = F.pmod(F.crc32(F.substring("run", -3, 2).cast("binary")), F.lit(parts)) == part
+    table = counts.filter((F.length("run") < 3) | of_part).toArrow().to_pydict()
+    accepted, rejected = (CharacterModel.of({r: c for r, c in zip(table["run"], table[k]) if c})
+                          for k in ("accepted", "rejected"))
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for address, before in zip(batch.column("address").to_pylist(), batch.column("difference").to_pylist()):
+                text = f"^{address}$"
+                known = [i for i in range(1, len(text)) if address and (
+                    parts == 1 or zlib.crc32(text[max(0, i - 2):i].encode()) % parts == part)]
+                out.append(before + sum(accepted.log_chance(text, i) - rejected.log_chance(text, i)
+                                        for i in known) / (len(text) - 1))
+            yield batch.set_column(batch.schema.get_field_index("difference"), "difference", pa.array(out, pa.float64()))
+
+    return compute
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, runs_at_once: int = RUNS_AT_ONCE) -> DataFrame:
     """Verdict on every page of (page_id, url), one row per input row.
 
     Returns page_id, host, path, rule (NULL if none fits), verdict (allow or
-    block) and difference: by how much per character the address is likelier
-    among accepted than rejected ones. A missing or malformed address has an
+    block) and difference: by how much per character the address, query and
+    fragment included, is likelier among accepted than rejected ones. A missing or malformed address has an
     empty host and path, fits no rule and has difference 0. Without addresses
     of both kinds to learn from, all others are allowed. Other columns are
     ignored.
     """
     rules = RULES if rules is None else rules
-    host, path = host_and_path(F.col("url"))
+    host, path, query = address_parts(F.col("url"))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else None
-    addressed = pages.select("page_id", host.alias("host"), path.alias("path"))
+    addressed = pages.select("page_id", host.alias("host"), path.alias("path"), F.concat(host, path, query).alias("address"))
     addressed = addressed.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     ruled = F.get(F.array(verdicts), F.lit(0))[F.col("rule")] if rules else F.lit(None).cast("string")
     addressed = addressed.withColumn("ruled", F.when(F.col("rule").isNotNull(), ruled))
 
-    address = F.concat("host", "path")
-    known = addressed.filter("ruled is not null").select(address.alias("address"), (F.col("ruled") == "allow").alias("ok"))
+    known = addressed.filter("ruled is not null").select("address", (F.col("ruled") == "allow").alias("ok"))
     held = F.pmod(F.xxhash64("address"), F.lit(CALIBRATED_ON)) == 0
     counts = written(known.filter(~held).mapInArrow(_runs, "run string, accepted long, rejected long").groupBy("run").agg(
         F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")), "urls")
-    n = counts.agg(F.sum("accepted"), F.sum("rejected")).first()
-    frequent = (F.col("accepted") + F.col("rejected")) * LARGEST_MODEL >= F.lit((n[0] or 0) + (n[1] or 0))
-    table = counts.filter(frequent).toArrow().to_pydict()
-    accepted, rejected = (CharacterModel.of({r: c for r, c in zip(table["run"], table[k]) if c})
-                          for k in ("accepted", "rejected"))
-
-    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for place, rest in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()):
-                text = f"^{place}{rest}$"
-                out.append((accepted.log_likelihood(text) - rejected.log_likelihood(text)) / (len(text) - 1)
-                           if len(text) > 2 else 0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.float64())],
-                                             [*batch.schema.names, "difference"])
-
-    fields = ", ".join(f"{name} {kind}" for name, kind in addressed.dtypes)
-    scored = written(addressed.mapInArrow(differences, f"{fields}, difference double"), "urls")
-    limit = scored.filter("ruled = 'allow'").withColumn("address", address).filter(held).agg(
+    n = counts.agg(F.sum("accepted"), F.sum("rejected"), F.count("*")).first()
+    parts = max(1, -(-n[2] // runs_at_once))
+    scored = addressed.withColumn("difference", F.lit(0.0))
+    for part in range(parts):
+        scored = written(scored.mapInArrow(_added(counts, part, parts), scored.schema), "urls")
+    limit = scored.filter("ruled = 'allow'").filter(held).agg(
         F.percentile_approx("difference", F.lit(WRONGLY_BLOCKED))).first()[0]
     if limit is None or not n[1]:
         limit = float("-inf")
