@@ -9,8 +9,10 @@ from keelson.llm.common import written
 
 
 def _towards_least(pairs: DataFrame) -> DataFrame:
-    """``pairs`` (u, v) with the least neighbour of each u, or u itself."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    """``pairs`` (u, v) with the least neighbour of each u, or u itself. The
+    least ones are written first: Spark can split the links of one very large
+    group over tasks only if the other side of the join is no aggregate."""
+    least = written(pairs.groupBy("u").agg(F.min("v").alias("m")), "components")
     return pairs.join(least.withColumn("m", F.least("m", "u")), "u")
 
 
@@ -28,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = edges.union(edges.select("v", "u"))
-        large = _towards_least(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = written(_towards_least(both).filter("v > u").select(
+            F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "components")
         small = _towards_least(large)
         edges = written(small.select("u", F.col("m").alias("v")).union(
             small.filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct(), "components")
