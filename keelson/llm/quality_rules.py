@@ -18,6 +18,8 @@ from keelson.llm.common import SPACES, WORD, let, read_table
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
+# Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 Rule = Callable[[Column], Column]
 
@@ -83,26 +85,44 @@ FURTHER_RULES: dict[str, Rule] = {
     "capitals": _share_above(r"\p{Lu}", 0.5),
     "exclamations": _share_above("!", 0.08),
     "duplicate_lines": lambda text: duplicate_lines(text) > 0.3 * F.regexp_count(text, F.lit(f"[^{SPACES}][^\\n]*")),
-    "long_words": lambda text: F.length(text) > 26 * F.regexp_count(text, F.lit(WORD)),
+    "long_words": lambda text: let(F.length(text) - 26 * F.regexp_count(text, F.lit(WORD)), lambda above: (
+        (above > 0) & (above > F.regexp_count(text, F.lit(UNSPACED))))),
 }
 
 
 def order_rules(docs: DataFrame, rules: dict[str, Rule], sample_rows: int = 2000,
                 seed: int = 0) -> list[tuple[str, float, float]]:
     """(name, share rejected, seconds) of every rule, best rejection per cost
-    first, measured on about ``sample_rows`` rows spread over the table."""
+    first, measured on about ``sample_rows`` rows spread over the table. The
+    share is of the documents that the rules before it leave, and the seconds
+    are those above a run without any rule."""
     total = docs.count()
     if total == 0:
         return [(name, 0.0, 0.0) for name in rules]
     sample = docs.select("text").sample(min(1.0, sample_rows / total), seed=seed).persist()
-    n = max(1, sample.count())
-    measured = []
-    for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.coalesce(rule(F.col("text")), F.lit(False)))).first()[0]
-        measured.append((name, rejected / n, time.perf_counter() - began))
+    flags = [F.coalesce(rule(F.col("text")), F.lit(False)) for rule in rules.values()]
+    verdicts = sample.groupBy(F.array(*flags).alias("rejected")).count().collect()
+
+    def seconds(flag: Column) -> float:
+        times = []
+        for _ in range(2):
+            began = time.perf_counter()
+            sample.agg(F.count_if(flag)).first()
+            times.append(time.perf_counter() - began)
+        return min(times)
+
+    idle = seconds(F.col("text").isNull())
+    cost = [max(seconds(flag) - idle, 1e-3) for flag in flags]
     sample.unpersist()
-    return sorted(measured, key=lambda m: -m[1] / max(m[2], 1e-6))
+    names, ordered, left = list(rules), [], set(range(len(rules)))
+    while left:
+        n = max(1, sum(v["count"] for v in verdicts))
+        share = {k: sum(v["count"] for v in verdicts if v["rejected"][k]) / n for k in left}
+        best = max(sorted(left), key=lambda k: (share[k] / cost[k], -cost[k]))
+        ordered.append((names[best], share[best], cost[best]))
+        verdicts = [v for v in verdicts if not v["rejected"][best]]
+        left.remove(best)
+    return ordered
 
 
 def cascade(text: Column, rules: dict[str, Rule], order: list[str]) -> Column:
