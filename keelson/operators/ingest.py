@@ -166,7 +166,8 @@ def _first_arrival(df: DataFrame) -> Column:
     return (F.coalesce("_first", own) if "_first" in df.columns else own).alias("_first")
 
 
-def _version_key() -> Column:
+def version_key() -> Column:
+    """Sorts the versions of an id from oldest to newest."""
     return F.struct(F.col("last_modified").isNotNull(),
                     F.coalesce("last_modified", F.lit(_EPOCH)), _arrival_key())
 
@@ -184,7 +185,7 @@ def merge_newest(stored: DataFrame | None, changes: DataFrame, columns: list[str
         stored = with_arrival(stored)
         rows = stored.select(*keep, *first(stored)).unionByName(rows)
     payload = F.struct(*[F.col(c) for c in keep if c != "id"])
-    aggs = [F.max_by(payload, _version_key()).alias("_w")]
+    aggs = [F.max_by(payload, version_key()).alias("_w")]
     if frozen:
         aggs.append(F.min_by(F.struct(*frozen, "_first"), F.col("_first")).alias("_f"))
     merged = rows.groupBy("id").agg(*aggs)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import interactions as ops
+from keelson.operators import phrases
+from keelson.operators.documents import extract_text
 from keelson.sources.tables import Tables
 
 
@@ -97,3 +99,17 @@ def customer_conversations(spark: SparkSession, data_dir: str,
 def transcripts_for_name(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ops.transcripts_for_name(t.transcripts, t.contact)
+
+
+def complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and phrases that set negative interactions apart from the others."""
+    return phrases.complaint_phrases(Tables(spark, data_dir).transcripts)
+
+
+def contact_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts named in interactions, chat questions and document files."""
+    t = Tables(spark, data_dir)
+    return phrases.contact_mentions(t.contact, {
+        "transcripts": t.transcripts.select(F.col("id").alias("source_id"), "subject", "description"),
+        "chat_questions": t.chat_questions.select(F.col("query_id").cast("string").alias("source_id"), "text"),
+        "doc_blobs": extract_text(t.doc_blobs).select(F.col("path").alias("source_id"), "text")})
