@@ -26,7 +26,7 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 ORDER = 5
 # Character runs that a task holds at a time. Larger models are applied part by
 # part, each to the characters that it can predict.
-RUNS_AT_ONCE = 1 << 21
+RUNS_AT_ONCE = 1 << 19
 # Of the accepted addresses kept for calibration, the share that may be blocked.
 WRONGLY_BLOCKED = 0.01
 CALIBRATED_ON = 5
