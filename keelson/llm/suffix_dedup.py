@@ -112,19 +112,27 @@ def _short_blocks(length: int, short: int) -> Callable[[Iterator[pa.RecordBatch]
     return compute
 
 
+def _joined_by(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """A join that both sides are shuffled for. Tables of hashes take many times
+    their file size in memory, so Spark would broadcast tables that the driver
+    cannot hold."""
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def _sifted(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Blocks that are repeated as a whole, and of those whose seed occurs in
     different blocks one of each kind."""
     seeds = blocks.groupBy("seed").agg(F.count("*").alias("n"), F.min("block").alias("a"), F.max("block").alias("b"))
     # Written first, so that Spark can split the join where one seed has many rows.
     seeds = written(seeds.filter("n > 1").select("seed", (F.col("a") != F.col("b")).alias("mixed")), "suffixes")
-    repeated = written(blocks.join(seeds, "seed"), "suffixes")
+    repeated = written(_joined_by(blocks, seeds, "seed"), "suffixes")
     mixed = repeated.filter("mixed")
     place = [c for c in blocks.columns if c not in ("seed", "block")]
     kinds = written(mixed.groupBy("seed", "block").agg(
         F.count("*").alias("n"), F.min(F.struct(*place)).alias("one")), "suffixes")
     whole = repeated.filter("not mixed").select("doc_key", "low", "high").union(
-        mixed.join(kinds.filter("n > 1").select("seed", "block"), ["seed", "block"]).select("doc_key", "low", "high"))
+        _joined_by(mixed, kinds.filter("n > 1").select("seed", "block"), "seed", "block").select(
+            "doc_key", "low", "high"))
     return whole, kinds.select("seed", "one.*")
 
 
@@ -137,7 +145,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     short = min(SHORT, length)
     wanted = left.groupBy("doc_key").agg(F.collect_list(F.struct("low", "high", "at")).alias("spans"))
-    parts = written(docs.join(wanted, "doc_key").select("doc_key", F.col("text").cast("binary"), "spans").mapInArrow(
+    parts = written(_joined_by(docs, wanted, "doc_key").select("doc_key", F.col("text").cast("binary"), "spans").mapInArrow(
         _short_blocks(length, short), f"{place}, before binary, after binary, seed long, block long"), "suffixes")
     short_whole, left = _sifted(parts)
 
@@ -147,7 +155,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             "seed", ahead, F.substring("before", F.length("before") - ahead + 1, ahead),
             F.substring("after", F.lit(1), short - 1 - ahead)).alias("rank"))
     pairs = written(windows.groupBy("rank").count().filter("count > 1").select("rank"), "suffixes")
-    edges = windows.join(pairs, "rank").select("doc_key", F.col("start").alias("low"), F.col("start").alias("high"))
+    edges = _joined_by(windows, pairs, "rank").select("doc_key", F.col("start").alias("low"), F.col("start").alias("high"))
     return whole.union(short_whole).union(edges).select(
         "doc_key", F.col("low").cast("bigint").alias("start"), (F.col("high") + length).cast("bigint").alias("end"))
 
@@ -194,7 +202,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
     spans = repeated_spans(rows.select("doc_key", F.coalesce("text", F.lit("")).alias("text")), length)
     lists = spans.groupBy("doc_key").agg(F.collect_list(F.struct("start", "end")).alias("s"))
-    joined = rows.join(lists, "doc_key", "left").select(
+    joined = _joined_by(rows, lists, "doc_key", how="left").select(
         "doc_id", F.col("text").cast("binary"), F.col("s.start").alias("starts"), F.col("s.end").alias("ends"))
     return joined.mapInArrow(_cut, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_removed long, "
                                    "n_spans long, kept_sha256 string, kept binary")
