@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import read_table, written
+from keelson.llm.common import read_table
 from keelson.llm.decontamination import drop_contaminated
 from keelson.llm.mixing import mix_sources
 from keelson.llm.quality_crf import drop_bad_documents
 from keelson.llm.secrets import find_secrets, mask_secrets
 from keelson.llm.simhash import keep_one_per_group
+from keelson.session import written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

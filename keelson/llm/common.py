@@ -1,5 +1,4 @@
-"""Helpers shared by the corpus jobs: reading, written intermediate tables,
-document keys and expression building."""
+"""Helpers shared by the corpus jobs: reading, document keys and expression building."""
 
 from __future__ import annotations
 
@@ -8,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.session import new_run_dir
-
 # A word is a longest run of characters other than the six ASCII spaces.
 SPACES = r"\x20\x09-\x0D"
 WORD = f"[^{SPACES}]+"
@@ -19,15 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the session's shared folder and read back, so
-    that later steps neither repeat its work nor depend on one executor."""
-    spark = df.sparkSession
-    path = new_run_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, with ``value`` computed once however often (and
     in however many lambdas) the body uses it."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.common import written
+from keelson.session import written
 
 
 def _towards_least(pairs: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.common import let, read_table, written
+from keelson.llm.common import let, read_table
+from keelson.session import written
 
 SPACES = " \t\n\x0b\x0c\r"
 RUN = "struct<start: int, length: int>"

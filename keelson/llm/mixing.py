@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.common import WORD, let, read_table, written
+from keelson.llm.common import WORD, let, read_table
+from keelson.session import written
 
 # Documents settled together by one step of the reduction tree.
 BLOCK = 256

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import read_table, written
+from keelson.llm.common import read_table
 from keelson.llm.text_arrays import LOWER, PUNCTUATION, SPACE, RangeHash, counted, pieces
+from keelson.session import written
 
 STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 

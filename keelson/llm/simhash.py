@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import read_table, written
+from keelson.llm.common import read_table
 from keelson.llm.components import connected_components
+from keelson.session import written
 
 BITS = 64
 SEED = 42

@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import read_table, written
+from keelson.llm.common import read_table
 from keelson.llm.text_arrays import RangeHash, mix, pieces
+from keelson.session import written
 
 SEED_BYTES = 64
 # Windows of a short block.

@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import read_table, written
+from keelson.llm.common import read_table
 from keelson.llm.labelled import fold, logistic, probability, training_labels
 from keelson.llm.text_arrays import RangeHash, mix, normal_letters, pieces, word_bounds
+from keelson.session import written
 
 # Labelled documents of each class that the models learn from, at most.
 LEARN_FROM = 10_000

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import read_table, written
+from keelson.llm.common import read_table
+from keelson.session import written
 
 # Steps per unit that entries are rounded down to, and what is added to them.
 STEPS, SHIFT = 64, 1_000_000

@@ -272,6 +272,13 @@ def test_knn_blocks_do_not_change_results(spark, sf01):
     assert one == many
 
 
+def test_blocks_do_not_multiply_vectors(spark, sf01):
+    questions = spark.read.parquet(f"{sf01}/chat_questions.parquet")
+    corpus = ret.main_corpus(spark.read.parquet(f"{sf01}/chunk_index.parquet"))
+    found = ret.knn_candidates(spark, questions, corpus, 10, group_rows=9, group_questions=4)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_grouped_search_splits_large_keys(spark, sf01):
     questions = spark.read.parquet(f"{sf01}/chat_questions.parquet").select(
         "query_id", "embedding").withColumn("k", F.lit("all"))
