@@ -279,6 +279,19 @@ def test_blocks_do_not_multiply_vectors(spark, sf01):
     assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_clustering_with_an_empty_partition(spark):
+    corpus = spark.createDataFrame([([0.0, 1.0],), ([0.0, 3.0],)], "embedding array<float>").coalesce(1)
+    empty = spark.range(2, numPartitions=2).filter("id > 5").select(F.array(F.lit(1.0)).cast("array<float>").alias("embedding"))
+    assert ret._lloyd_step(corpus.union(empty), np.array([[0.0, 0.0]])).tolist() == [[0.0, 2.0]]
+
+
+def test_approximate_search_moves_the_corpus_once(spark, sf01, monkeypatch):
+    searched, grouped = [], ret._nearest_in_groups
+    monkeypatch.setattr(ret, "_nearest_in_groups", lambda *a: searched.append(a[1].columns) or grouped(*a))
+    ret.ann_search(spark, spark.read.parquet(f"{sf01}/chat_questions.parquet"), spark.read.parquet(f"{sf01}/chunk_index.parquet"))
+    assert searched == [["place", "embedding", "list_id"]]
+
+
 def test_grouped_search_splits_large_keys(spark, sf01):
     questions = spark.read.parquet(f"{sf01}/chat_questions.parquet").select(
         "query_id", "embedding").withColumn("k", F.lit("all"))
