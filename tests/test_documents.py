@@ -279,6 +279,19 @@ def test_blocks_do_not_multiply_vectors(spark, sf01):
     assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_equal_distances_take_little_memory():
+    import tracemalloc
+    questions, chunks = np.eye(500, 384, dtype=np.float32), np.full((1000, 384), 0.05, np.float32)
+    nearest = ret._Nearest(500, 3)
+    tracemalloc.start()
+    nearest.add(questions, chunks, np.arange(1000)[::-1])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert nearest.place.tolist() == [[0, 1, 2]] * 500
+    # All 500,000 differences at once would take 1.5 GB.
+    assert peak < 200e6
+
+
 def test_clustering_with_an_empty_partition(spark):
     corpus = spark.createDataFrame([([0.0, 1.0],), ([0.0, 3.0],)], "embedding array<float>").coalesce(1)
     empty = spark.range(2, numPartitions=2).filter("id > 5").select(F.array(F.lit(1.0)).cast("array<float>").alias("embedding"))
