@@ -292,6 +292,15 @@ def test_equal_distances_take_little_memory():
     assert peak < 200e6
 
 
+def test_session_search_settles_equal_distances_by_id(spark):
+    rows = [(f"d{i:03}", 0, "t", "session_upload", "s", [1.0, 0.0]) for i in range(300)]
+    index = spark.createDataFrame(rows, "doc_id string, chunk_no int, text string, source string, session_id string, "
+                                        "embedding array<float>").repartition(3)
+    questions = spark.createDataFrame([("q", "s", [0.0, 1.0])], "query_id string, session_id string, embedding array<float>")
+    got = sorted((r["rank"], r.doc_id, r.searched) for r in ret.session_search(spark, questions, index, 3).collect())
+    assert got == [(1, "d000", "session"), (2, "d001", "session"), (3, "d002", "session")]
+
+
 def test_clustering_with_an_empty_partition(spark):
     corpus = spark.createDataFrame([([0.0, 1.0],), ([0.0, 3.0],)], "embedding array<float>").coalesce(1)
     empty = spark.range(2, numPartitions=2).filter("id > 5").select(F.array(F.lit(1.0)).cast("array<float>").alias("embedding"))
