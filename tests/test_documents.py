@@ -279,6 +279,14 @@ def test_blocks_do_not_multiply_vectors(spark, sf01):
     assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_search_reads_texts_only_for_the_context(spark, sf01):
+    questions = spark.read.parquet(f"{sf01}/chat_questions.parquet")
+    index = spark.read.parquet(f"{sf01}/chunk_index.parquet")
+    reads = [job(spark, questions, index)._jdf.queryExecution().executedPlan().toString().count("text:string")
+             for job in (ret.knn_search, ret.retrieve_context)]
+    assert reads == [0, 1]
+
+
 def test_equal_distances_take_little_memory():
     import tracemalloc
     questions, chunks = np.eye(500, 384, dtype=np.float32), np.full((1000, 384), 0.05, np.float32)
